@@ -45,7 +45,7 @@ def is_empty_object(value: Column) -> Column:
 
 
 def field(value: Column, name: str) -> Column:
-    return F.try_variant_get(value, f"$.{name}")
+    return F.try_variant_get(value, f"$.{name}", "variant")
 
 
 def field_type_ok(value: Column, name: str) -> Column:

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskmetrics.operators import clean, join, reports
+from taskmetrics.operators import clean, fetch, join, rates, reports, upsert
 from taskmetrics.sources import raw_todos, raw_users, tables
 
 # The past instant that the as-of queries reconstruct.
@@ -153,3 +153,86 @@ def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_null_group_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.drop_null_group_keys(todo_rollup_by_owner(spark, data_dir))
+
+
+# ---- fetching ---------------------------------------------------------------
+
+def validate_run_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fetch run: valid or why not, and whether it is still pending."""
+    return fetch.validate_run_arguments(tables.fetch_runs(spark, data_dir),
+                                        tables.todo_landings(spark, data_dir))
+
+
+def pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid runs that have landed nothing yet (a small table, cached)."""
+    runs = fetch.valid_pending_runs(tables.fetch_runs(spark, data_dir),
+                                    tables.todo_landings(spark, data_dir))
+    return runs.cache()
+
+
+def fetch_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First response of every id requested by the pending runs."""
+    return fetch.fetch_by_key(pending_runs(spark, data_dir), tables.fetch_attempts(spark, data_dir))
+
+
+def _outcomes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    runs = pending_runs(spark, data_dir)
+    return runs, fetch.fetch_outcomes(runs, tables.fetch_attempts(spark, data_dir))
+
+
+def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of the retry policy for every id requested by the pending runs."""
+    return _outcomes(spark, data_dir)[1].select(*fetch.OUTCOME_COLUMNS)
+
+
+def drop_failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches that may land: successes with a non-empty JSON object."""
+    return fetch.drop_failed_fetches(fetch_with_retry(spark, data_dir))
+
+
+def parse_todo_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed todo records parsed from the kept bodies."""
+    return fetch.parse_todo_payloads(drop_failed_fetches(spark, data_dir))
+
+
+def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2xx responses that cannot become raw records, with the reason."""
+    return fetch.quarantine_bad_payloads(_outcomes(spark, data_dir)[1])
+
+
+def attempts_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested ids per (outcome, attempts used), with their total wait."""
+    return fetch.attempts_histogram(fetch_with_retry(spark, data_dir))
+
+
+def raw_upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw todo layer after merging the pending runs' records into it."""
+    runs, outcomes = _outcomes(spark, data_dir)
+    parsed = fetch.parse_todo_payloads(fetch.drop_failed_fetches(outcomes))
+    return upsert.raw_upsert_by_key(raw_layer_current(spark, data_dir), parsed, runs)
+
+
+def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fetched record classified as inserted, updated or unchanged."""
+    return upsert.upsert_changes(raw_upsert_by_key(spark, data_dir),
+                                 raw_layer_current(spark, data_dir))
+
+
+def refetch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested ids still without a raw record after the ingest."""
+    runs, outcomes = _outcomes(spark, data_dir)
+    parsed = fetch.parse_todo_payloads(fetch.drop_failed_fetches(outcomes))
+    upserted = upsert.raw_upsert_by_key(raw_layer_current(spark, data_dir), parsed, runs)
+    return upsert.refetch_candidates(outcomes, parsed, upserted, runs)
+
+
+def completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grouped-report rounding rule over small count pairs and owner counts."""
+    pairs = rates.count_pairs(spark, tables.todo_landings(spark, data_dir))
+    return rates.completion_rate_table(pairs)
+
+
+def overall_completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary rounding rule over small count pairs and owner counts."""
+    pairs = rates.count_pairs(spark, tables.todo_landings(spark, data_dir))
+    return rates.overall_completion_rate_table(pairs)
