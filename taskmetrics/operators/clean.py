@@ -52,20 +52,27 @@ def completed_texts(layer: DataFrame) -> DataFrame:
     return layer.select("requested_id", completed_text(F.col("completed")).alias("completed_text"))
 
 
-CLEAN_TODOS_SQL = f"""
+def clean_todos_sql(layer: str) -> str:
+    return f"""
 SELECT id AS todo_id, userId AS user_id, title, completed,
        CAST(length(title) AS BIGINT) AS title_length,
        CASE WHEN completed THEN 'done' WHEN NOT completed THEN 'not_done' END AS completed_text
-FROM ({RAW_LAYER_CURRENT_SQL}) AS layer
+FROM ({layer}) AS layer
 """
 
-CLEAN_USERS_SQL = f"""
+
+def clean_users_sql(raw_users: str) -> str:
+    return f"""
 SELECT id AS user_id, name AS user_name, username, email, phone, website,
        company.name AS company_name, address.city AS city, address.zipcode AS zipcode,
        address.geo.lat AS geo_lat, address.geo.lng AS geo_lng
-FROM ({RAW_SNAPSHOT_REPLACE_SQL}) AS users
+FROM ({raw_users}) AS users
 """
 
+
+CLEAN_TODOS_SQL = clean_todos_sql(RAW_LAYER_CURRENT_SQL)
+CLEAN_USERS_SQL = clean_users_sql(RAW_SNAPSHOT_REPLACE_SQL)
+
 TITLE_LENGTH_SQL = f"""
 SELECT requested_id, CAST(length(title) AS BIGINT) AS title_length
 FROM ({RAW_LAYER_CURRENT_SQL}) AS layer

@@ -78,15 +78,20 @@ SELECT user_id, count(*) AS copies FROM ({CLEAN_USERS_SQL}) AS users
 GROUP BY user_id HAVING count(*) > 1
 """
 
-MERGE_TODOS_USERS_SQL = f"""
+def merge_sql(todos: str, users: str) -> str:
+    """Merged table SQL from cleaned todos and cleaned users SQL."""
+    return f"""
 SELECT t.todo_id, t.user_id, t.title, t.completed, t.title_length, t.completed_text,
        u.user_name, u.username, u.email, u.phone, u.website, u.company_name, u.city,
        u.zipcode, u.geo_lat, u.geo_lng
-FROM ({CLEAN_TODOS_SQL}) AS t
-LEFT JOIN ({CLEAN_USERS_SQL}) AS u ON t.user_id IS NOT DISTINCT FROM u.user_id
-WHERE EXISTS (SELECT 1 FROM ({CLEAN_USERS_SQL}) AS any_user)
+FROM ({todos}) AS t
+LEFT JOIN ({users}) AS u ON t.user_id IS NOT DISTINCT FROM u.user_id
+WHERE EXISTS (SELECT 1 FROM ({users}) AS any_user)
 """
 
+
+MERGE_TODOS_USERS_SQL = merge_sql(CLEAN_TODOS_SQL, CLEAN_USERS_SQL)
+
 UNMATCHED_TODOS_SQL = f"""
 SELECT t.user_id, count(*) AS todos
 FROM ({CLEAN_TODOS_SQL}) AS t

@@ -161,7 +161,7 @@ def drop_null_group_keys(rollup: DataFrame) -> DataFrame:
 
 
 # DuckDB cross-checks, written from the merged table independently of the rollup.
-def _rate_sql(keys: list[str]) -> str:
+def _rate_sql(merged: str, keys: list[str]) -> str:
     key_list = ", ".join(keys)
     not_null = " AND ".join(f"{k} IS NOT NULL" for k in keys)
     rate = GROUPED_RATE_SQL.format(completed="completed_todos", total="total_todos")
@@ -171,75 +171,99 @@ SELECT row_number() OVER (ORDER BY completion_rate DESC NULLS LAST, completed_to
 FROM (SELECT {key_list}, total_todos, completed_todos, {rate} AS completion_rate
       FROM (SELECT {key_list}, count(todo_id) AS total_todos,
                    count(CASE WHEN completed THEN 1 END) AS completed_todos
-            FROM ({MERGE_TODOS_USERS_SQL}) AS m WHERE {not_null} GROUP BY {key_list}) AS g) AS r
+            FROM ({merged}) AS m WHERE {not_null} GROUP BY {key_list}) AS g) AS r
 """
 
 
-ROLLUP_BY_OWNER_SQL = f"""
+def rollup_by_owner_sql(merged: str) -> str:
+    return f"""
 SELECT user_id, user_name, city, company_name, count(*) AS "rows",
        count(todo_id) AS total_todos, count(CASE WHEN completed THEN 1 END) AS completed_todos
-FROM ({MERGE_TODOS_USERS_SQL}) AS m
+FROM ({merged}) AS m
 GROUP BY user_id, user_name, city, company_name
 """
 
-TODO_COUNT_BY_USER_SQL = f"""
+
+def todo_count_by_user_sql(merged: str) -> str:
+    return f"""
 SELECT row_number() OVER (ORDER BY todo_count DESC, user_id, user_name) AS position, *
 FROM (SELECT user_id, user_name, count(todo_id) AS todo_count
-      FROM ({MERGE_TODOS_USERS_SQL}) AS m
+      FROM ({merged}) AS m
       WHERE user_id IS NOT NULL AND user_name IS NOT NULL GROUP BY user_id, user_name) AS g
 """
 
-TODO_COUNT_BY_CITY_SQL = f"""
+
+def todo_count_by_city_sql(merged: str) -> str:
+    return f"""
 SELECT row_number() OVER (ORDER BY todo_count DESC, city) AS position, *
 FROM (SELECT city, count(todo_id) AS todo_count
-      FROM ({MERGE_TODOS_USERS_SQL}) AS m WHERE city IS NOT NULL GROUP BY city) AS g
+      FROM ({merged}) AS m WHERE city IS NOT NULL GROUP BY city) AS g
 """
 
-COMPLETION_RATE_BY_USER_SQL = _rate_sql(["user_id", "user_name"])
-COMPLETION_RATE_BY_COMPANY_SQL = _rate_sql(["company_name"])
-FINAL_USER_SUMMARY_SQL = _rate_sql(["user_id", "user_name", "city", "company_name"])
 
-TOP_USER_SQL = f"""
+def completion_rate_by_user_sql(merged: str) -> str:
+    return _rate_sql(merged, ["user_id", "user_name"])
+
+
+def top_user_sql(merged: str) -> str:
+    return f"""
 SELECT user_name, count(todo_id) AS todo_count
-FROM ({MERGE_TODOS_USERS_SQL}) AS m WHERE user_name IS NOT NULL
+FROM ({merged}) AS m WHERE user_name IS NOT NULL
 GROUP BY user_name ORDER BY todo_count DESC, user_name LIMIT 1
 """
 
-TOP_CITY_SQL = f"""
+
+def top_city_sql(merged: str) -> str:
+    return f"""
 SELECT city, count(todo_id) AS todo_count
-FROM ({MERGE_TODOS_USERS_SQL}) AS m WHERE city IS NOT NULL
+FROM ({merged}) AS m WHERE city IS NOT NULL
 GROUP BY city ORDER BY todo_count DESC, city LIMIT 1
 """
 
-GLOBAL_TOTALS_SQL = f"""
+
+def global_totals_sql(merged: str) -> str:
+    return f"""
 SELECT count(todo_id) AS total_todos, count(CASE WHEN completed THEN 1 END) AS completed_todos,
        count(DISTINCT user_id) AS total_users, count(DISTINCT city) AS total_cities,
        count(DISTINCT company_name) AS total_companies
-FROM ({MERGE_TODOS_USERS_SQL}) AS m
+FROM ({merged}) AS m
 HAVING count(*) > 0
 """
 
-SUMMARY_REPORT_SQL = f"""
+
+def summary_report_sql(merged: str) -> str:
+    rate = OVERALL_RATE_SQL.format(completed="g.completed_todos", total="g.total_todos")
+    return f"""
 SELECT g.total_todos, g.total_users, g.total_cities, g.total_companies, g.completed_todos,
-       {OVERALL_RATE_SQL.format(completed="g.completed_todos", total="g.total_todos")}
-         AS overall_completion_rate,
-       (SELECT {{'user_name': user_name, 'todo_count': todo_count}} FROM ({TOP_USER_SQL}) AS u)
-         AS top_user_by_todo_count,
-       (SELECT {{'city': city, 'todo_count': todo_count}} FROM ({TOP_CITY_SQL}) AS c)
-         AS top_city_by_todo_count
-FROM ({GLOBAL_TOTALS_SQL}) AS g
+       {rate} AS overall_completion_rate,
+       (SELECT {{'user_name': user_name, 'todo_count': todo_count}}
+        FROM ({top_user_sql(merged)}) AS u) AS top_user_by_todo_count,
+       (SELECT {{'city': city, 'todo_count': todo_count}}
+        FROM ({top_city_sql(merged)}) AS c) AS top_city_by_todo_count
+FROM ({global_totals_sql(merged)}) AS g
 """
 
 
-def _drop_null_sql() -> str:
+def drop_null_group_keys_sql(merged: str) -> str:
     parts = []
     for name, keys in REPORT_KEYS.items():
         present = " AND ".join(f"{k} IS NOT NULL" for k in keys)
         parts.append(f"""SELECT '{name}' AS report,
        count(CASE WHEN {present} THEN 1 END) AS kept,
        count(CASE WHEN NOT ({present}) THEN 1 END) AS dropped
-FROM ({MERGE_TODOS_USERS_SQL}) AS m""")
+FROM ({merged}) AS m""")
     return "\nUNION ALL\n".join(parts)
 
 
-DROP_NULL_GROUP_KEYS_SQL = _drop_null_sql()
+ROLLUP_BY_OWNER_SQL = rollup_by_owner_sql(MERGE_TODOS_USERS_SQL)
+TODO_COUNT_BY_USER_SQL = todo_count_by_user_sql(MERGE_TODOS_USERS_SQL)
+TODO_COUNT_BY_CITY_SQL = todo_count_by_city_sql(MERGE_TODOS_USERS_SQL)
+COMPLETION_RATE_BY_USER_SQL = completion_rate_by_user_sql(MERGE_TODOS_USERS_SQL)
+COMPLETION_RATE_BY_COMPANY_SQL = _rate_sql(MERGE_TODOS_USERS_SQL, ["company_name"])
+FINAL_USER_SUMMARY_SQL = _rate_sql(MERGE_TODOS_USERS_SQL,
+                                   ["user_id", "user_name", "city", "company_name"])
+TOP_USER_SQL = top_user_sql(MERGE_TODOS_USERS_SQL)
+TOP_CITY_SQL = top_city_sql(MERGE_TODOS_USERS_SQL)
+GLOBAL_TOTALS_SQL = global_totals_sql(MERGE_TODOS_USERS_SQL)
+SUMMARY_REPORT_SQL = summary_report_sql(MERGE_TODOS_USERS_SQL)
+DROP_NULL_GROUP_KEYS_SQL = drop_null_group_keys_sql(MERGE_TODOS_USERS_SQL)

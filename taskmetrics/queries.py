@@ -11,9 +11,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from taskmetrics import schemas
+from taskmetrics.functions.ordering import with_position
 from taskmetrics.operators import clean, fetch, join, rates, reports, upsert
-from taskmetrics.sources import raw_todos, raw_users, tables
+from taskmetrics.plans import end_to_end, history, incremental, pipelines
+from taskmetrics.plans import ingest as ingest_plan
+from taskmetrics.session import scratch_dir
+from taskmetrics.sources import files, raw_todos, raw_users, tables
 
 # The past instant that the as-of queries reconstruct.
 AS_OF = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
@@ -70,16 +76,12 @@ def completed_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned todos in todo id order (nulls last), as the processed table is written."""
-    from pyspark.sql import functions as F
-    from taskmetrics.functions.ordering import with_position
     todos = clean_todos(spark, data_dir).select("todo_id")
     return with_position(todos, [F.col("todo_id").asc_nulls_last()])
 
 
 def sort_users_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned users in user id order (nulls last), as the processed table is written."""
-    from pyspark.sql import functions as F
-    from taskmetrics.functions.ordering import with_position
     users = clean_users(spark, data_dir).select("user_id")
     return with_position(users, [F.col("user_id").asc_nulls_last()])
 
@@ -236,3 +238,109 @@ def overall_completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary rounding rule over small count pairs and owner counts."""
     pairs = rates.count_pairs(spark, tables.todo_landings(spark, data_dir))
     return rates.overall_completion_rate_table(pairs)
+
+
+# ---- jobs that write layers -------------------------------------------------
+
+def _ingest(spark: SparkSession, data_dir: str, root: str, **options):
+    return ingest_plan.ingest_pending_runs(
+        spark, tables.fetch_runs(spark, data_dir), tables.todo_landings(spark, data_dir),
+        tables.fetch_attempts(spark, data_dir), root, **options)
+
+
+def ingest_todo_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the pending runs into a new raw layer version; report per run."""
+    return _ingest(spark, data_dir, scratch_dir(spark, "ingest")).report
+
+
+def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An ingest stopped after each single job and resumed until it finishes;
+    returns the final raw layer, equal to an uninterrupted ingest's."""
+    root = scratch_dir(spark, "resume")
+    while True:
+        try:
+            return _ingest(spark, data_dir, root, runs_per_job=1, max_jobs=1).layer
+        except ingest_plan.IngestStopped:
+            continue
+
+
+def ingest_raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetch stage: ingest the pending runs and land the users set; one
+    status row per raw layer with its version and rows."""
+    root = scratch_dir(spark, "fetch-stage")
+    result = _ingest(spark, data_dir, root)
+    replaced, users = end_to_end.replace_users(spark, tables.user_snapshots(spark, data_dir), root)
+    todos = result.layer.agg(F.lit("todos").alias("layer"), F.lit(result.version).cast("long")
+                             .alias("version"), F.count(F.lit(1)).alias("rows"))
+    user_rows = users.agg(F.lit("users").alias("layer"),
+                          F.lit(1 if replaced else 0).cast("long").alias("version"),
+                          F.count(F.lit(1)).alias("rows"))
+    return todos.unionByName(user_rows)
+
+
+def clean_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three processed tables from the raw layers; status per table."""
+    layer = raw_layer_current(spark, data_dir)
+    users = raw_snapshot_replace(spark, data_dir)
+    return pipelines.clean_and_merge(spark, layer, users, scratch_dir(spark, "processed")).status
+
+
+def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five reports and the summary; status per output."""
+    merged = merge_todos_users(spark, data_dir)
+    return pipelines.build_reports(spark, merged, scratch_dir(spark, "reports")).status
+
+
+def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job over the input tables; returns the summary it wrote."""
+    result = end_to_end.run_end_to_end(
+        spark, tables.fetch_runs(spark, data_dir), tables.todo_landings(spark, data_dir),
+        tables.fetch_attempts(spark, data_dir), tables.user_snapshots(spark, data_dir),
+        scratch_dir(spark, "end-to-end"))
+    return result.summary
+
+
+def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged table written as processed CSV and read back as text."""
+    merged = merge_todos_users(spark, data_dir)
+    path = scratch_dir(spark, "sink-csv")
+    files.write_csv(merged, path)
+    return files.read_csv_text(spark, path, merged.columns)
+
+
+def sink_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary written as one JSON record and read back."""
+    summary = summary_report(spark, data_dir)
+    path = scratch_dir(spark, "sink-json")
+    written, _ = files.write_json_records(summary, path)
+    if not written:
+        return spark.createDataFrame([], schemas.SUMMARY)
+    return files.read_json_records(spark, path, schemas.SUMMARY)
+
+
+def scan_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users set landed as a users envelope and read back per element."""
+    users = raw_snapshot_replace(spark, data_dir).drop("snapshot_id", "fetched_at")
+    path = scratch_dir(spark, "users-envelope")
+    files.write_users_envelope(users, path)
+    return files.scan_json_envelope(spark, path)
+
+
+def summary_report_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary as it would have been at ``AS_OF``."""
+    return history.summary_report_as_of(tables.todo_landings(spark, data_dir),
+                                        tables.user_snapshots(spark, data_dir), AS_OF)
+
+
+def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user completion report refreshed after an ingest by rewriting only
+    the owners whose records changed."""
+    root = scratch_dir(spark, "incremental")
+    result = _ingest(spark, data_dir, root)
+    store_root = f"{root}/owner_counts"
+    counts = incremental.OwnerCountsStore(spark, store_root)
+    layers = ingest_plan.todo_layer_store(spark, root)
+    counts.initialize(incremental.owner_counts_of_layer(layers.read(result.version - 1)))
+    fetched = result.layer.where(F.col("from_fetch"))
+    counts.apply(incremental.record_deltas(layers.read(result.version - 1), fetched))
+    return incremental.completion_rate_report(counts.read(), clean_users(spark, data_dir))
