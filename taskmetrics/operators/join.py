@@ -26,12 +26,20 @@ def validate_many_to_one(users: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def check_many_to_one(users: DataFrame) -> None:
-    """Raise ``DuplicateUserKeyError`` when ``validate_many_to_one`` has rows."""
-    sample = validate_many_to_one(users).limit(5).collect()
-    if sample:
+def check_many_to_one(users: DataFrame) -> int:
+    """Raise ``DuplicateUserKeyError`` when ``validate_many_to_one`` has rows;
+    otherwise return the number of user keys (0 for an empty users table).
+
+    Both facts come from one aggregation job: keys per user id, then the key
+    count and the largest number of copies.
+    """
+    stats = (users.groupBy("user_id").agg(F.count(F.lit(1)).alias("copies"))
+             .agg(F.count(F.lit(1)).alias("keys"), F.max("copies").alias("most")).first())
+    if stats["most"] is not None and stats["most"] > 1:
+        sample = validate_many_to_one(users).limit(5).collect()
         keys = ", ".join(f"{r['user_id']} x{r['copies']}" for r in sample)
         raise DuplicateUserKeyError(f"user_id is not unique in the users table: {keys}")
+    return int(stats["keys"])
 
 
 def _empty_like(df: DataFrame) -> DataFrame:
@@ -46,15 +54,12 @@ def merge_todos_users(todos: DataFrame, users: DataFrame, validate: bool = True)
     attributes. The output has the todo columns then the ten user columns,
     and always one row per todo.
     """
-    if validate:
-        check_many_to_one(users)
+    empty = (check_many_to_one(users) == 0) if validate else users.isEmpty()
     right = users.select(F.col("user_id").alias("_owner_id"), *schemas.USER_COLUMNS)
     todo_columns = [f.name for f in schemas.TODOS_CLEANED.fields]
     merged = (todos.join(right, todos["user_id"].eqNullSafe(right["_owner_id"]), "left")
               .select(*[todos[c] for c in todo_columns], *schemas.USER_COLUMNS))
-    if users.isEmpty():
-        return _empty_like(merged)
-    return merged
+    return _empty_like(merged) if empty else merged
 
 
 def unmatched_todos(todos: DataFrame, users: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from taskmetrics.functions.ordering import with_position
 from taskmetrics.functions.rounding import grouped_rate
 from taskmetrics.operators.join import check_many_to_one
-from taskmetrics.sources.versioned import append_log, read_log
+from taskmetrics.sources.markers import read_markers, write_marker
 
 BUCKETS = 64
 
@@ -34,12 +34,6 @@ COUNTS = T.StructType([
     T.StructField("completed_todos", T.LongType()),
 ])
 
-MANIFEST = T.StructType([
-    T.StructField("bucket", T.IntegerType()),
-    T.StructField("version", T.LongType()),
-    T.StructField("empty", T.BooleanType()),
-    T.StructField("written_at", T.TimestampType()),
-])
 
 
 def owner_bucket(user_id: Column, buckets: int = BUCKETS) -> Column:
@@ -97,11 +91,14 @@ class OwnerCountsStore:
         return f"{self.root}/_manifest"
 
     def _current(self) -> list[tuple[int, int, bool]]:
-        # One row per bucket: bounded by the bucket count.
-        manifest = read_log(self.spark, self.manifest_path, MANIFEST)
-        latest = manifest.groupBy("bucket").agg(
-            F.max_by(F.struct("version", "empty"), F.col("version")).alias("v")).collect()
-        return sorted((r["bucket"], r["v"]["version"], r["v"]["empty"]) for r in latest)
+        """(bucket, version, empty) of each bucket's latest version; one
+        manifest marker per written version, bounded by the bucket count each."""
+        latest: dict[int, tuple[int, bool]] = {}
+        for marker in read_markers(self.manifest_path):
+            for bucket, empty in marker["buckets"]:
+                if bucket not in latest or marker["version"] > latest[bucket][0]:
+                    latest[bucket] = (marker["version"], empty)
+        return sorted((b, v, e) for b, (v, e) in latest.items())
 
     def _path(self, version: int) -> str:
         return f"{self.root}/v={version:06d}"
@@ -122,9 +119,10 @@ class OwnerCountsStore:
         filled = {r["bucket"] for r in staged.select("bucket").distinct().collect()}
         (staged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
          .parquet(self._path(version)))
-        now = dt.datetime.now(dt.timezone.utc)
-        rows = [(b, version, b not in filled, now) for b in sorted(set(buckets) | filled)]
-        append_log(self.spark, self.manifest_path, rows, MANIFEST)
+        written = [[b, b not in filled] for b in sorted(set(buckets) | filled)]
+        write_marker(self.manifest_path, f"{version:06d}",
+                     {"version": version, "buckets": written,
+                      "written_at": dt.datetime.now(dt.timezone.utc).isoformat()})
         return version
 
     def initialize(self, counts: DataFrame) -> int:

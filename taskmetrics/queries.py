@@ -266,14 +266,17 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetch stage: ingest the pending runs and land the users set; one
-    status row per raw layer with its version and rows."""
+    status row per raw layer with its version and rows (in a fresh root the
+    todo layer built from the landing log is version 0, the ingest writes 1;
+    the first users set is version 1)."""
     root = scratch_dir(spark, "fetch-stage")
     result = _ingest(spark, data_dir, root)
-    replaced, users = end_to_end.replace_users(spark, tables.user_snapshots(spark, data_dir), root)
+    _, users_version, users = end_to_end.replace_users(
+        spark, tables.user_snapshots(spark, data_dir), root)
     todos = result.layer.agg(F.lit("todos").alias("layer"), F.lit(result.version).cast("long")
                              .alias("version"), F.count(F.lit(1)).alias("rows"))
     user_rows = users.agg(F.lit("users").alias("layer"),
-                          F.lit(1 if replaced else 0).cast("long").alias("version"),
+                          F.lit(users_version).cast("long").alias("version"),
                           F.count(F.lit(1)).alias("rows"))
     return todos.unionByName(user_rows)
 
@@ -344,3 +347,36 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     fetched = result.layer.where(F.col("from_fetch"))
     counts.apply(incremental.record_deltas(layers.read(result.version - 1), fetched))
     return incremental.completion_rate_report(counts.read(), clean_users(spark, data_dir))
+
+
+def fetch_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fetch of the users collection: one row per snapshot (a successful
+    response) with the number of user elements it returned, those with an id
+    and the distinct ids."""
+    snaps = tables.user_snapshots(spark, data_dir)
+    return (snaps.groupBy("snapshot_id")
+            .agg(F.min("fetched_at").alias("fetched_at"),
+                 F.count(F.lit(1)).alias("elements"),
+                 F.count("id").alias("with_id"),
+                 F.count_distinct("id").alias("distinct_ids"))
+            .select("snapshot_id", "fetched_at", F.lit("success").alias("outcome"),
+                    F.lit(1).alias("attempts"), "elements", "with_id", "distinct_ids"))
+
+
+FETCH_COLLECTION_SQL = """
+SELECT snapshot_id, min(fetched_at) AS fetched_at, 'success' AS outcome, 1 AS attempts,
+       count(*) AS elements, count(id) AS with_id, count(DISTINCT id) AS distinct_ids
+FROM user_records GROUP BY snapshot_id
+"""
+
+
+def _ingest_raw_data_sql() -> str:
+    return f"""
+SELECT 'todos' AS layer, CAST(1 AS BIGINT) AS version, count(*) AS "rows"
+FROM ({upsert.RAW_UPSERT_BY_KEY_SQL}) AS t
+UNION ALL
+SELECT 'users', CAST(1 AS BIGINT), count(*) FROM ({raw_users.RAW_SNAPSHOT_REPLACE_SQL}) AS u
+"""
+
+
+INGEST_RAW_DATA_SQL = _ingest_raw_data_sql()

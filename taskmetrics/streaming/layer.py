@@ -163,14 +163,12 @@ def read_owner_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def rollup_from_counts(counts: DataFrame, users: DataFrame) -> DataFrame:
     """The per-owner rollup of the reports, from owner counts and cleaned users
     (unique user ids, so each owner id maps to one name, city and company)."""
-    join.check_many_to_one(users)
+    keys = join.check_many_to_one(users)
     attrs = users.select(F.col("user_id").alias("_uid"), "user_name", "city", "company_name")
     rollup = (counts.join(attrs, counts["user_id"].eqNullSafe(attrs["_uid"]), "left")
               .select("user_id", "user_name", "city", "company_name",
                       "rows", "total_todos", "completed_todos"))
-    if users.isEmpty():
-        return rollup.where(F.lit(False))
-    return rollup
+    return rollup if keys else rollup.where(F.lit(False))
 
 
 def streamed_report(spark: SparkSession, out_dir: str, users: DataFrame,

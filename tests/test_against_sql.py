@@ -64,6 +64,8 @@ CASES = {
     "summary_report_as_of": (q.summary_report_as_of, history.SUMMARY_REPORT_AS_OF_SQL),
     "incremental_report_refresh": (q.incremental_report_refresh,
                                    incremental.INCREMENTAL_REPORT_REFRESH_SQL),
+    "fetch_collection": (q.fetch_collection, q.FETCH_COLLECTION_SQL),
+    "ingest_raw_data": (q.ingest_raw_data, q.INGEST_RAW_DATA_SQL),
 }
 
 # Whole-table rounding grids are checked once, on the small scale.
@@ -117,3 +119,14 @@ def test_odd_rows(spark, data_root, name):
 def test_rounding_grids(spark, data_root, name):
     fn, sql = GRID_CASES[name]
     _check(spark, os.path.join(data_root, "sf0.001"), name, fn, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_approximate_totals_within_five_percent(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    approx = q.approx_global_totals(spark, data_dir).first()
+    exact = q.global_totals(spark, data_dir).first()
+    assert (approx.total_todos, approx.completed_todos) == (exact.total_todos,
+                                                            exact.completed_todos)
+    for column in ["total_users", "total_cities", "total_companies"]:
+        assert abs(approx[column] - exact[column]) <= 0.05 * exact[column], column
