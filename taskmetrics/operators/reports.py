@@ -134,15 +134,22 @@ def summary_report(rollup: DataFrame) -> DataFrame:
         best_city.alias("top_city_by_todo_count"))
 
 
-def approx_global_totals(merged: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Global totals with HyperLogLog++ distinct counts: one pass over the
-    merged table, no shuffle of distinct values; todo totals stay exact."""
+def approx_distinct(column: str, lg_config_k: int = 14) -> Column:
+    """Distinct count estimated with a DataSketches HLL sketch (2**lg_config_k
+    buckets; about 0.8% relative standard error at 14). Sketches are merged
+    across partitions, so no distinct values are shuffled."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k))
+
+
+def approx_global_totals(merged: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Global totals with estimated distinct users, cities and companies in
+    one pass over the merged table; todo totals stay exact."""
     return (merged.agg(
         F.count("todo_id").alias("total_todos"),
         F.count_if(F.col("completed")).alias("completed_todos"),
-        F.approx_count_distinct("user_id", relative_error).alias("total_users"),
-        F.approx_count_distinct("city", relative_error).alias("total_cities"),
-        F.approx_count_distinct("company_name", relative_error).alias("total_companies"),
+        approx_distinct("user_id", lg_config_k).alias("total_users"),
+        approx_distinct("city", lg_config_k).alias("total_cities"),
+        approx_distinct("company_name", lg_config_k).alias("total_companies"),
         F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > 0).drop("_rows"))
 
