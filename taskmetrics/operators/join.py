@@ -63,17 +63,24 @@ def merge_todos_users(todos: DataFrame, users: DataFrame, validate: bool = True)
 
 
 def unmatched_todos(todos: DataFrame, users: DataFrame) -> DataFrame:
-    """Per owner id (null included), the todos whose owner is not a known user."""
+    """Per owner id (null included), the todos whose owner is not a known user.
+
+    Todos are counted per owner first, so the anti-join sees one row per owner.
+    """
+    per_owner = todos.groupBy("user_id").agg(F.count(F.lit(1)).alias("todos"))
     if users.isEmpty():
-        return _empty_like(todos.groupBy("user_id").agg(F.count(F.lit(1)).alias("todos")))
+        return _empty_like(per_owner)
     known = users.select("user_id")
-    return (todos.join(known, todos["user_id"].eqNullSafe(known["user_id"]), "left_anti")
-            .groupBy("user_id").agg(F.count(F.lit(1)).alias("todos")))
+    return per_owner.join(known, per_owner["user_id"].eqNullSafe(known["user_id"]), "left_anti")
 
 
 def users_without_todos(todos: DataFrame, users: DataFrame) -> DataFrame:
-    """Users that own no todo, so they appear in no report and no total."""
-    owners = todos.select("user_id")
+    """Users that own no todo, so they appear in no report and no total.
+
+    The owner ids of the todos are reduced to distinct values before the
+    anti-join, combined map-side.
+    """
+    owners = todos.select("user_id").distinct()
     return (users.join(owners, users["user_id"].eqNullSafe(owners["user_id"]), "left_anti")
             .select("user_id", "user_name", "city", "company_name"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from taskmetrics.functions.ordering import with_position
 from taskmetrics.functions.rounding import (GROUPED_RATE_SQL, OVERALL_RATE_SQL,
                                             grouped_rate, overall_rate)
-from taskmetrics.operators.join import MERGE_TODOS_USERS_SQL
+from taskmetrics.operators.join import MERGE_TODOS_USERS_SQL, check_many_to_one
 
 OWNER_KEYS = ["user_id", "user_name", "city", "company_name"]
 
@@ -45,6 +45,34 @@ def rollup_by_owner(merged: DataFrame) -> DataFrame:
     )
 
 
+def rollup_from_todos(todos: DataFrame, users: DataFrame) -> DataFrame:
+    """The same rollup without materializing the merged table.
+
+    Todos are first reduced to counts per owner id (a map-side combined
+    aggregation, so a hot owner is one row per task before the shuffle), and
+    only those counts are joined to the users. Because the user id is checked
+    unique, each owner id carries one name, city and company, which makes this
+    equal to ``rollup_by_owner(merge_todos_users(todos, users))``. The join
+    input shrinks from one row per todo to one row per owner.
+    """
+    counts = todos.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("todo_id").alias("total_todos"),
+        F.count_if(F.col("completed")).alias("completed_todos"))
+    return rollup_from_counts(counts, users)
+
+
+def rollup_from_counts(counts: DataFrame, users: DataFrame) -> DataFrame:
+    """The rollup from counts per owner id (``user_id, rows, total_todos,
+    completed_todos``) and the cleaned users, checked unique first; empty
+    when there are no users, as the merged table would be."""
+    keys = check_many_to_one(users)
+    attrs = users.select(F.col("user_id").alias("_owner_id"), "user_name", "city", "company_name")
+    rollup = (counts.join(attrs, counts["user_id"].eqNullSafe(attrs["_owner_id"]), "left")
+              .select(*OWNER_KEYS, "rows", "total_todos", "completed_todos"))
+    return rollup if keys else rollup.where(F.lit(False))
+
+
 def _all_present(keys: list[str]) -> Column:
     cond = F.lit(True)
     for key in keys:

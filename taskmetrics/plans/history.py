@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from taskmetrics.operators import clean, join, reports
+from taskmetrics.operators import clean, reports
 from taskmetrics.sources import raw_todos, raw_users
 
 
@@ -16,8 +16,8 @@ def summary_report_as_of(landings: DataFrame, snapshots: DataFrame,
     ``instant``; the many-to-one check applies as usual."""
     layer = raw_todos.raw_layer_as_of(landings, instant)
     users = raw_users.snapshot_as_of(snapshots, instant)
-    merged = join.merge_todos_users(clean.clean_todos(layer), clean.clean_users(users))
-    return reports.summary_report(reports.rollup_by_owner(merged))
+    return reports.summary_report(
+        reports.rollup_from_todos(clean.clean_todos(layer), clean.clean_users(users)))
 
 
 def _as_of_sql() -> str:

@@ -109,8 +109,9 @@ def users_without_todos(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- reports ----------------------------------------------------------------
 
 def todo_rollup_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts per (user_id, user_name, city, company_name), null keys kept."""
-    return reports.rollup_by_owner(merge_todos_users(spark, data_dir))
+    """Counts per (user_id, user_name, city, company_name), null keys kept:
+    the merged table's groups, computed from per-owner counts of the todos."""
+    return reports.rollup_from_todos(clean_todos(spark, data_dir), clean_users(spark, data_dir))
 
 
 def todo_count_by_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from taskmetrics import schemas
-from taskmetrics.operators import clean, join, reports
+from taskmetrics.operators import clean, reports
 from taskmetrics.sources.raw_todos import LAYER_COLUMNS, is_record_file, latest_per_key
 
 BATCH_COLUMN = "batch_id"
@@ -160,21 +160,10 @@ def read_owner_counts(spark: SparkSession, out_dir: str) -> DataFrame:
             .where(F.col("rows") > 0))
 
 
-def rollup_from_counts(counts: DataFrame, users: DataFrame) -> DataFrame:
-    """The per-owner rollup of the reports, from owner counts and cleaned users
-    (unique user ids, so each owner id maps to one name, city and company)."""
-    keys = join.check_many_to_one(users)
-    attrs = users.select(F.col("user_id").alias("_uid"), "user_name", "city", "company_name")
-    rollup = (counts.join(attrs, counts["user_id"].eqNullSafe(attrs["_uid"]), "left")
-              .select("user_id", "user_name", "city", "company_name",
-                      "rows", "total_todos", "completed_todos"))
-    return rollup if keys else rollup.where(F.lit(False))
-
-
 def streamed_report(spark: SparkSession, out_dir: str, users: DataFrame,
                     report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """A batch report function applied to the stream's current owner counts."""
-    return report(rollup_from_counts(read_owner_counts(spark, out_dir), users))
+    return report(reports.rollup_from_counts(read_owner_counts(spark, out_dir), users))
 
 
 REPORTS = {
