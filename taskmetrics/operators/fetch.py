@@ -139,34 +139,54 @@ def fetch_with_retry(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     return fetch_outcomes(runs, attempts).select(*OUTCOME_COLUMNS)
 
 
+def _with_variant(df: DataFrame, body: str) -> DataFrame:
+    """Parse ``body`` once into ``_v`` and name its JSON type once in ``_kind``;
+    the checks below read these columns instead of re-parsing the text."""
+    return (df.withColumn("_v", json_checks.parse(F.col(body)))
+            .withColumn("_kind", json_checks.json_type(F.col("_v"))))
+
+
+def _non_empty_object() -> Column:
+    return F.col("_kind").startswith("OBJECT<") & (F.col("_kind") != F.lit("OBJECT<>"))
+
+
 def drop_failed_fetches(outcomes: DataFrame) -> DataFrame:
     """Successful fetches whose body is a JSON object with at least one key."""
-    value = json_checks.parse(F.col("body"))
-    return (outcomes.where((F.col("outcome") == "success") & json_checks.is_object(value)
-                           & ~json_checks.is_empty_object(value))
+    return (_with_variant(outcomes.where(F.col("outcome") == "success"), "body")
+            .where(_non_empty_object())
             .select("run_id", "request_id", "body"))
 
 
+def _typed(df: DataFrame) -> DataFrame:
+    """Add ``_types_ok``: every todo field is missing, null or of its type."""
+    kinds = {name: json_checks.json_type(json_checks.field(F.col("_v"), name))
+             for name in json_checks.TODO_FIELD_TYPES}
+    ok = F.lit(True)
+    for name, kind in kinds.items():
+        ok = ok & (kind.isNull() | kind.isin("VOID", json_checks.TODO_FIELD_TYPES[name]))
+    return df.withColumn("_types_ok", ok)
+
+
 def parse_todo_payloads(kept: DataFrame) -> DataFrame:
     """Typed todo records from kept bodies; a value of the wrong JSON type
     (a quoted number, a string flag) sends the row to quarantine instead."""
-    value = json_checks.parse(F.col("body"))
-    return (kept.where(json_checks.todo_types_ok(value))
-            .select("run_id", "request_id", *json_checks.todo_fields(value)))
+    typed = _typed(_with_variant(kept, "body"))
+    return (typed.where(F.col("_types_ok"))
+            .select("run_id", "request_id", *json_checks.todo_fields(F.col("_v"))))
 
 
 def quarantine_bad_payloads(outcomes: DataFrame) -> DataFrame:
     """2xx responses that cannot become raw records, with the reason.
 
     ``outcomes`` are rows of ``fetch_outcomes`` (with the terminal body)."""
-    value = json_checks.parse(F.col("response_body"))
-    reason = (F.when(value.isNull(), F.lit("invalid_json"))
-              .when(~json_checks.is_object(value), F.lit("not_object"))
-              .when(json_checks.is_empty_object(value), F.lit("empty_object"))
-              .when(~json_checks.todo_types_ok(value), F.lit("bad_type")))
-    return (outcomes.where(F.col("last_status").between(200, 299))
-            .select("run_id", "request_id", reason.alias("reason"),
-                    F.col("response_body").alias("body"))
+    typed = _typed(_with_variant(outcomes.where(F.col("last_status").between(200, 299)),
+                                 "response_body"))
+    reason = (F.when(F.col("_v").isNull(), F.lit("invalid_json"))
+              .when(~F.col("_kind").startswith("OBJECT<"), F.lit("not_object"))
+              .when(F.col("_kind") == F.lit("OBJECT<>"), F.lit("empty_object"))
+              .when(~F.col("_types_ok"), F.lit("bad_type")))
+    return (typed.select("run_id", "request_id", reason.alias("reason"),
+                         F.col("response_body").alias("body"))
             .where(F.col("reason").isNotNull()))
 
 
