@@ -55,11 +55,16 @@ def merge_todos_users(todos: DataFrame, users: DataFrame, validate: bool = True)
     and always one row per todo.
     """
     empty = (check_many_to_one(users) == 0) if validate else users.isEmpty()
+    return join_owners(todos, users, users_empty=empty)
+
+
+def join_owners(todos: DataFrame, users: DataFrame, users_empty: bool) -> DataFrame:
+    """The left join itself, for callers that already checked the users."""
     right = users.select(F.col("user_id").alias("_owner_id"), *schemas.USER_COLUMNS)
     todo_columns = [f.name for f in schemas.TODOS_CLEANED.fields]
     merged = (todos.join(right, todos["user_id"].eqNullSafe(right["_owner_id"]), "left")
               .select(*[todos[c] for c in todo_columns], *schemas.USER_COLUMNS))
-    return _empty_like(merged) if empty else merged
+    return _empty_like(merged) if users_empty else merged
 
 
 def unmatched_todos(todos: DataFrame, users: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taskmetrics.functions.ordering import with_position
+from taskmetrics.functions.ordering import ranked, with_position
 from taskmetrics.functions.rounding import (GROUPED_RATE_SQL, OVERALL_RATE_SQL,
                                             grouped_rate, overall_rate)
 from taskmetrics.operators.join import MERGE_TODOS_USERS_SQL, check_many_to_one

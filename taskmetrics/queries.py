@@ -167,10 +167,11 @@ def validate_run_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid runs that have landed nothing yet (a small table, cached)."""
+    """The valid runs that have landed nothing yet: a small control table,
+    checkpointed so the landing log is scanned for it only once."""
     runs = fetch.valid_pending_runs(tables.fetch_runs(spark, data_dir),
                                     tables.todo_landings(spark, data_dir))
-    return runs.cache()
+    return runs.checkpoint(eager=True)
 
 
 def fetch_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
