@@ -36,12 +36,13 @@ def json_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_object(value: Column) -> Column:
-    return json_type(value).startswith("OBJECT<")
+def is_object_type(kind: Column) -> Column:
+    """True for the type name of a JSON object (``kind`` from ``json_type``)."""
+    return kind.startswith("OBJECT<")
 
 
-def is_empty_object(value: Column) -> Column:
-    return json_type(value) == F.lit("OBJECT<>")
+def is_empty_object_type(kind: Column) -> Column:
+    return kind == F.lit("OBJECT<>")
 
 
 def field(value: Column, name: str) -> Column:

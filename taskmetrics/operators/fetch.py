@@ -147,7 +147,8 @@ def _with_variant(df: DataFrame, body: str) -> DataFrame:
 
 
 def _non_empty_object() -> Column:
-    return F.col("_kind").startswith("OBJECT<") & (F.col("_kind") != F.lit("OBJECT<>"))
+    kind = F.col("_kind")
+    return json_checks.is_object_type(kind) & ~json_checks.is_empty_object_type(kind)
 
 
 def drop_failed_fetches(outcomes: DataFrame) -> DataFrame:
@@ -159,12 +160,7 @@ def drop_failed_fetches(outcomes: DataFrame) -> DataFrame:
 
 def _typed(df: DataFrame) -> DataFrame:
     """Add ``_types_ok``: every todo field is missing, null or of its type."""
-    kinds = {name: json_checks.json_type(json_checks.field(F.col("_v"), name))
-             for name in json_checks.TODO_FIELD_TYPES}
-    ok = F.lit(True)
-    for name, kind in kinds.items():
-        ok = ok & (kind.isNull() | kind.isin("VOID", json_checks.TODO_FIELD_TYPES[name]))
-    return df.withColumn("_types_ok", ok)
+    return df.withColumn("_types_ok", json_checks.todo_types_ok(F.col("_v")))
 
 
 def parse_todo_payloads(kept: DataFrame) -> DataFrame:
@@ -182,8 +178,8 @@ def quarantine_bad_payloads(outcomes: DataFrame) -> DataFrame:
     typed = _typed(_with_variant(outcomes.where(F.col("last_status").between(200, 299)),
                                  "response_body"))
     reason = (F.when(F.col("_v").isNull(), F.lit("invalid_json"))
-              .when(~F.col("_kind").startswith("OBJECT<"), F.lit("not_object"))
-              .when(F.col("_kind") == F.lit("OBJECT<>"), F.lit("empty_object"))
+              .when(~json_checks.is_object_type(F.col("_kind")), F.lit("not_object"))
+              .when(json_checks.is_empty_object_type(F.col("_kind")), F.lit("empty_object"))
               .when(~F.col("_types_ok"), F.lit("bad_type")))
     return (typed.select("run_id", "request_id", reason.alias("reason"),
                          F.col("response_body").alias("body"))
