@@ -48,7 +48,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     context). Jobs that cut lineage or keep work tables write below it, so it
     must be visible to every executor.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) only have the setting.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("spark.checkpoint.dir is not set") from None
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
