@@ -111,8 +111,11 @@ def test_small_scale(spark, data_root, name):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_odd_rows(spark, data_root, name):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no copy of the tables with nulls and repeated keys next to the scales")
     fn, sql = CASES[name]
-    _check(spark, os.path.join(data_root, "odd"), name, fn, sql)
+    _check(spark, odd, name, fn, sql)
 
 
 @pytest.mark.parametrize("name", sorted(GRID_CASES))
