@@ -25,7 +25,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from taskmetrics import schemas
 from taskmetrics.functions import json_checks
 from taskmetrics.functions.sizing import broadcast_if_small
 
@@ -171,19 +173,52 @@ def parse_todo_payloads(kept: DataFrame) -> DataFrame:
             .select("run_id", "request_id", *json_checks.todo_fields(F.col("_v"))))
 
 
-def quarantine_bad_payloads(outcomes: DataFrame) -> DataFrame:
-    """2xx responses that cannot become raw records, with the reason.
+INTAKE = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("body", T.StringType()),
+    *schemas.TODO_RECORD.fields,
+    T.StructField("landed", T.BooleanType()),
+])
 
-    ``outcomes`` are rows of ``fetch_outcomes`` (with the terminal body)."""
+
+def payload_intake(outcomes: DataFrame) -> DataFrame:
+    """Every 2xx response of ``fetch_outcomes`` parsed once: either a typed
+    record that lands (``landed``, no reason) or a quarantined body with its
+    reason: 'invalid_json', 'not_object', 'empty_object' or 'bad_type'.
+
+    Its landed rows are ``parse_todo_payloads`` and the others
+    ``quarantine_bad_payloads``, from a single parse of each body.
+    """
     typed = _typed(_with_variant(outcomes.where(F.col("last_status").between(200, 299)),
                                  "response_body"))
     reason = (F.when(F.col("_v").isNull(), F.lit("invalid_json"))
               .when(~json_checks.is_object_type(F.col("_kind")), F.lit("not_object"))
               .when(json_checks.is_empty_object_type(F.col("_kind")), F.lit("empty_object"))
               .when(~F.col("_types_ok"), F.lit("bad_type")))
-    return (typed.select("run_id", "request_id", reason.alias("reason"),
-                         F.col("response_body").alias("body"))
-            .where(F.col("reason").isNotNull()))
+    fields = json_checks.todo_fields(F.col("_v"))
+    return (typed.withColumn("reason", reason)
+            .select("run_id", "request_id", F.col("reason").isNull().alias("landed"), "reason",
+                    F.col("response_body").alias("body"),
+                    *[F.when(F.col("reason").isNull(), f).alias(name)
+                      for f, name in zip(fields, [x.name for x in schemas.TODO_RECORD.fields])]))
+
+
+def landed_records(intake: DataFrame) -> DataFrame:
+    return intake.where(F.col("landed")).select(
+        "run_id", "request_id", *[f.name for f in schemas.TODO_RECORD.fields])
+
+
+def quarantined(intake: DataFrame) -> DataFrame:
+    return intake.where(~F.col("landed")).select("run_id", "request_id", "reason", "body")
+
+
+def quarantine_bad_payloads(outcomes: DataFrame) -> DataFrame:
+    """2xx responses that cannot become raw records, with the reason.
+
+    ``outcomes`` are rows of ``fetch_outcomes`` (with the terminal body)."""
+    return quarantined(payload_intake(outcomes))
 
 
 def attempts_histogram(outcomes: DataFrame) -> DataFrame:
