@@ -16,6 +16,17 @@ from taskmetrics.sources.raw_todos import RAW_LAYER_CURRENT_SQL
 from taskmetrics.sources.raw_users import RAW_SNAPSHOT_REPLACE_SQL
 
 
+# Layer payload columns the owner counts of the reports need.
+COUNT_COLUMNS = ["userId", "id", "completed"]
+
+
+def todo_counts_input(layer: DataFrame) -> DataFrame:
+    """The cleaned columns the per-owner counts read: todo id, owner, done flag
+    (from a layer built with ``COUNT_COLUMNS``)."""
+    return layer.select(F.col("id").alias("todo_id"), F.col("userId").alias("user_id"),
+                        F.col("completed"))
+
+
 def clean_todos(layer: DataFrame, keep_requested_id: bool = False) -> DataFrame:
     """Raw todo layer rows to ``todos_cleaned`` (payload id, not requested id)."""
     extra = [F.col("requested_id")] if keep_requested_id else []

@@ -14,10 +14,10 @@ def summary_report_as_of(landings: DataFrame, snapshots: DataFrame,
                          instant: dt.datetime) -> DataFrame:
     """The summary from the raw todo layer and the users set in force at
     ``instant``; the many-to-one check applies as usual."""
-    layer = raw_todos.raw_layer_as_of(landings, instant)
+    layer = raw_todos.raw_layer_as_of(landings, instant, clean.COUNT_COLUMNS)
     users = raw_users.snapshot_as_of(snapshots, instant)
     return reports.summary_report(
-        reports.rollup_from_todos(clean.clean_todos(layer), clean.clean_users(users)))
+        reports.rollup_from_todos(clean.todo_counts_input(layer), clean.clean_users(users)))
 
 
 def _as_of_sql() -> str:

@@ -37,9 +37,14 @@ def raw_layer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_todos.raw_layer_as_of(tables.todo_landings(spark, data_dir), AS_OF)
 
 
+def _layer(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """The current raw layer carrying only ``columns`` of the payload."""
+    return raw_todos.raw_layer_from_landings(tables.todo_landings(spark, data_dir), columns)
+
+
 def payload_id_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records whose payload id is missing or differs from the requested id."""
-    return raw_todos.payload_id_mismatch(raw_layer_current(spark, data_dir))
+    return raw_todos.payload_id_mismatch(_layer(spark, data_dir, ["run_id", "id"]))
 
 
 def raw_snapshot_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +71,17 @@ def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title length in code points per requested id."""
-    return clean.title_lengths(raw_layer_current(spark, data_dir))
+    return clean.title_lengths(_layer(spark, data_dir, ["title"]))
 
 
 def completed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The done label per requested id."""
-    return clean.completed_texts(raw_layer_current(spark, data_dir))
+    return clean.completed_texts(_layer(spark, data_dir, ["completed"]))
 
 
 def sort_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned todos in todo id order (nulls last), as the processed table is written."""
-    todos = clean_todos(spark, data_dir).select("todo_id")
+    todos = _layer(spark, data_dir, ["id"]).select(F.col("id").alias("todo_id"))
     return with_position(todos, [F.col("todo_id").asc_nulls_last()])
 
 
@@ -96,14 +101,18 @@ def merge_todos_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return join.merge_todos_users(clean_todos(spark, data_dir), clean_users(spark, data_dir))
 
 
+def _owner_todos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.todo_counts_input(_layer(spark, data_dir, clean.COUNT_COLUMNS))
+
+
 def unmatched_todos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Todos per owner id that matches no user."""
-    return join.unmatched_todos(clean_todos(spark, data_dir), clean_users(spark, data_dir))
+    return join.unmatched_todos(_owner_todos(spark, data_dir), clean_users(spark, data_dir))
 
 
 def users_without_todos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users that own no todo."""
-    return join.users_without_todos(clean_todos(spark, data_dir), clean_users(spark, data_dir))
+    return join.users_without_todos(_owner_todos(spark, data_dir), clean_users(spark, data_dir))
 
 
 # ---- reports ----------------------------------------------------------------
@@ -111,7 +120,7 @@ def users_without_todos(spark: SparkSession, data_dir: str) -> DataFrame:
 def todo_rollup_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per (user_id, user_name, city, company_name), null keys kept:
     the merged table's groups, computed from per-owner counts of the todos."""
-    return reports.rollup_from_todos(clean_todos(spark, data_dir), clean_users(spark, data_dir))
+    return reports.rollup_from_todos(_owner_todos(spark, data_dir), clean_users(spark, data_dir))
 
 
 def todo_count_by_user(spark: SparkSession, data_dir: str) -> DataFrame:

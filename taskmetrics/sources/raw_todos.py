@@ -37,18 +37,33 @@ def latest_per_key(df: DataFrame, key: str, order: list[str], columns: list[str]
     return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in values])
 
 
-def raw_layer_from_landings(landings: DataFrame) -> DataFrame:
-    """The current raw todo layer: latest landing per requested id."""
+def _layer_columns(columns: list[str] | None) -> list[str]:
+    if columns is None:
+        return LAYER_COLUMNS
+    wanted = {"requested_id", "landed_at", "landing_id", *columns}
+    return [c for c in LAYER_COLUMNS if c in wanted]
+
+
+def raw_layer_from_landings(landings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The current raw todo layer: latest landing per requested id.
+
+    ``columns`` limits the payload carried through the shuffle to what the
+    caller uses (the key and order columns always come along). Fields inside
+    the reduction cannot be pruned by the optimizer, so a caller counting
+    owners should not ship every title.
+    """
     real = landings.where(is_record_file(F.col("file_name"), F.col("requested_id")))
-    return latest_per_key(real, "requested_id", ["landed_at", "landing_id"], LAYER_COLUMNS)
+    return latest_per_key(real, "requested_id", ["landed_at", "landing_id"],
+                          _layer_columns(columns))
 
 
-def raw_layer_as_of(landings: DataFrame, instant: dt.datetime) -> DataFrame:
+def raw_layer_as_of(landings: DataFrame, instant: dt.datetime,
+                    columns: list[str] | None = None) -> DataFrame:
     """The raw todo layer as it stood at ``instant`` (landings at or before it).
 
     The time filter is pushed into the Parquet scan.
     """
-    return raw_layer_from_landings(landings.where(F.col("landed_at") <= F.lit(instant)))
+    return raw_layer_from_landings(landings.where(F.col("landed_at") <= F.lit(instant)), columns)
 
 
 def payload_id_mismatch(layer: DataFrame) -> DataFrame:
