@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taskmetrics.functions.ordering import with_position
+from taskmetrics.functions.ordering import ranked
 from taskmetrics.functions.rounding import (GROUPED_RATE_SQL, OVERALL_RATE_SQL,
                                             grouped_rate, overall_rate)
 from taskmetrics.operators.join import MERGE_TODOS_USERS_SQL, check_many_to_one
@@ -86,37 +86,51 @@ def _grouped(rollup: DataFrame, keys: list[str]) -> DataFrame:
                  F.sum("completed_todos").alias("completed_todos")))
 
 
-def _rate_report(rollup: DataFrame, keys: list[str]) -> DataFrame:
+def _rate_rows(rollup: DataFrame, keys: list[str]) -> tuple[DataFrame, list[Column]]:
     grouped = _grouped(rollup, keys).withColumn(
         "completion_rate", grouped_rate(F.col("completed_todos"), F.col("total_todos")))
     order = [F.col("completion_rate").desc_nulls_last(), F.col("completed_todos").desc(),
              *[F.col(k).asc() for k in keys]]
-    return with_position(
-        grouped.select(*keys, "total_todos", "completed_todos", "completion_rate"), order)
+    return grouped.select(*keys, "total_todos", "completed_todos", "completion_rate"), order
+
+
+def _report_rows(name: str, rollup: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The unranked rows of a ranked report and the order of its positions."""
+    if name == "todo_count_by_user":
+        counts = _grouped(rollup, REPORT_KEYS[name]).select(
+            "user_id", "user_name", F.col("total_todos").alias("todo_count"))
+        return counts, [F.col("todo_count").desc(), F.col("user_id").asc(),
+                        F.col("user_name").asc()]
+    if name == "todo_count_by_city":
+        counts = _grouped(rollup, ["city"]).select("city", F.col("total_todos").alias("todo_count"))
+        return counts, [F.col("todo_count").desc(), F.col("city").asc()]
+    return _rate_rows(rollup, REPORT_KEYS[name])
+
+
+def ranked_report(name: str, rollup: DataFrame) -> tuple[DataFrame, int]:
+    """A ranked report with its row count (known from ranking, no extra job)."""
+    rows, order = _report_rows(name, rollup)
+    return ranked(rows, order)
 
 
 def todo_count_by_user(rollup: DataFrame) -> DataFrame:
-    counts = _grouped(rollup, REPORT_KEYS["todo_count_by_user"]).select(
-        "user_id", "user_name", F.col("total_todos").alias("todo_count"))
-    return with_position(counts, [F.col("todo_count").desc(), F.col("user_id").asc(),
-                                  F.col("user_name").asc()])
+    return ranked_report("todo_count_by_user", rollup)[0]
 
 
 def todo_count_by_city(rollup: DataFrame) -> DataFrame:
-    counts = _grouped(rollup, ["city"]).select("city", F.col("total_todos").alias("todo_count"))
-    return with_position(counts, [F.col("todo_count").desc(), F.col("city").asc()])
+    return ranked_report("todo_count_by_city", rollup)[0]
 
 
 def completion_rate_by_user(rollup: DataFrame) -> DataFrame:
-    return _rate_report(rollup, REPORT_KEYS["completion_rate_by_user"])
+    return ranked_report("completion_rate_by_user", rollup)[0]
 
 
 def completion_rate_by_company(rollup: DataFrame) -> DataFrame:
-    return _rate_report(rollup, REPORT_KEYS["completion_rate_by_company"])
+    return ranked_report("completion_rate_by_company", rollup)[0]
 
 
 def final_user_summary(rollup: DataFrame) -> DataFrame:
-    return _rate_report(rollup, REPORT_KEYS["final_user_summary"])
+    return ranked_report("final_user_summary", rollup)[0]
 
 
 def top_user(rollup: DataFrame) -> DataFrame:
