@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,12 +118,13 @@ def track_current_record(key, batches, state: GroupState):
     for pdf in batches:
         if pdf.empty:
             continue
-        top = pdf.sort_values(["landed_us", "landing_id"]).iloc[-1]
-        candidate = (int(top["landed_us"]), int(top["landing_id"]))
+        # Newest landing of this batch: last of (landed time, landing id).
+        i = int(np.lexsort((pdf["landing_id"].to_numpy(), pdf["landed_us"].to_numpy()))[-1])
+        candidate = (int(pdf["landed_us"].iat[i]), int(pdf["landing_id"].iat[i]))
         if best is None or candidate > best[0]:
-            user = _value(top["userId"])
+            user = _value(pdf["userId"].iat[i])
             best = (candidate, None if user is None else int(user),
-                    not pd.isna(top["id"]), bool(_value(top["completed"]) or False))
+                    not pd.isna(pdf["id"].iat[i]), bool(_value(pdf["completed"].iat[i]) or False))
     if best is None:
         return
     old = state.get if state.exists else None
