@@ -47,6 +47,12 @@ def payload_id_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_todos.payload_id_mismatch(_layer(spark, data_dir, ["run_id", "id"]))
 
 
+def landing_summary_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: landings, requested ids, record and other files, repeated rows,
+    first and last landing time; for monitoring what each run wrote."""
+    return raw_todos.landing_summary_by_run(tables.todo_landings(spark, data_dir))
+
+
 def raw_snapshot_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users set in force: the latest non-empty snapshot."""
     return raw_users.raw_snapshot_replace(tables.user_snapshots(spark, data_dir))

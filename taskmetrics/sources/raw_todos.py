@@ -72,6 +72,25 @@ def payload_id_mismatch(layer: DataFrame) -> DataFrame:
             .select("requested_id", "id", "landing_id", "run_id"))
 
 
+def landing_summary_by_run(landings: DataFrame) -> DataFrame:
+    """Audit of the landing log per run: distinct landings and requested ids,
+    landings that are layer records versus temporary or hidden files,
+    repeated log rows, and the first and last landing time.
+
+    The distinct counts are planned as one expanded aggregation keyed by
+    (run, value), so a very large run is spread over many tasks.
+    """
+    record = is_record_file(F.col("file_name"), F.col("requested_id"))
+    return landings.groupBy("run_id").agg(
+        F.count_distinct("landing_id").alias("landings"),
+        F.count_distinct("requested_id").alias("requested_ids"),
+        F.count_distinct(F.when(record, F.col("landing_id"))).alias("record_files"),
+        F.count_distinct(F.when(~record, F.col("landing_id"))).alias("other_files"),
+        (F.count(F.lit(1)) - F.count_distinct("landing_id")).alias("repeated_rows"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"))
+
+
 # DuckDB cross-checks over the landing log registered as ``todo_records``.
 RAW_LAYER_CURRENT_SQL = """
 SELECT requested_id, landing_id, run_id, landed_at, userId, id, title, completed
@@ -95,3 +114,15 @@ SELECT requested_id, id, landing_id, run_id
 FROM ({RAW_LAYER_CURRENT_SQL}) AS layer
 WHERE id IS NULL OR id <> requested_id
 """
+
+LANDING_SUMMARY_BY_RUN_SQL = """
+SELECT run_id, count(DISTINCT landing_id) AS landings,
+       count(DISTINCT requested_id) AS requested_ids,
+       count(DISTINCT CASE WHEN file_name = 'todo_' || CAST(requested_id AS VARCHAR) || '.json'
+                           THEN landing_id END) AS record_files,
+       count(DISTINCT CASE WHEN NOT (file_name = 'todo_' || CAST(requested_id AS VARCHAR)
+                                     || '.json') THEN landing_id END) AS other_files,
+       count(*) - count(DISTINCT landing_id) AS repeated_rows,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM todo_records GROUP BY run_id
+"""

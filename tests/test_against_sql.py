@@ -66,6 +66,7 @@ CASES = {
                                    incremental.INCREMENTAL_REPORT_REFRESH_SQL),
     "fetch_collection": (q.fetch_collection, q.FETCH_COLLECTION_SQL),
     "ingest_raw_data": (q.ingest_raw_data, q.INGEST_RAW_DATA_SQL),
+    "landing_summary_by_run": (q.landing_summary_by_run, raw_todos.LANDING_SUMMARY_BY_RUN_SQL),
 }
 
 # Whole-table rounding grids are checked once, on the small scale.
