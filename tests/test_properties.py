@@ -114,3 +114,18 @@ def test_upsert_matches_brute_force(spark, old, new):
     got = upsert.raw_upsert_by_key(layer, parsed, runs)
     want = spark.createDataFrame(list(expected.values()), schemas.UPSERTED_TODO_LAYER)
     assert rows_of(got) == rows_of(want)
+
+
+@SETTINGS
+@given(values=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 5)), st.integers(0, 1000)),
+                       max_size=60, unique_by=lambda t: t[1]),
+       parts=st.integers(1, 7))
+def test_positions_match_a_plain_sort(spark, values, parts):
+    from pyspark.sql import functions as F
+
+    from taskmetrics.functions.ordering import with_position
+    df = spark.createDataFrame(values, "k int, u int").repartition(parts)
+    got = [(r.position, r.k, r.u) for r in with_position(
+        df, [F.col("k").desc_nulls_last(), F.col("u").asc()]).collect()]
+    ordered = sorted(values, key=lambda t: (t[0] is None, -(t[0] or 0), t[1]))
+    assert sorted(got) == [(i + 1, k, u) for i, (k, u) in enumerate(ordered)]
