@@ -44,11 +44,11 @@ class ParagraphClassifier:
     its bias rises until at most one in a thousand of them is taken for a licence.
     """
 
-    def __init__(self, background: list[list[str]], rounds: int = 30, seed: int = 3):
+    def __init__(self, background: list[list[str]], rounds: int = 8, seed: int = 3):
         rng = np.random.default_rng(seed)
         self.families = ["unknown", *TEMPLATES]
         notices = [(words_of(t), self.families.index(f)) for f, ts in TEMPLATES.items() for t in ts]
-        filler = [w for p in background for w in p[:50]] or ["text"]
+        filler = np.array([w for p in background for w in p[:20]] or ["text"], dtype=object)
         rows = []
         for words, y in notices:
             for _ in range(40):  # words lost, others around
@@ -78,10 +78,16 @@ class ParagraphClassifier:
         return z / z.sum()
 
 
+def word_pairs(words: list[str]) -> set[tuple[str, str]]:
+    return set(zip(words, words[1:]))
+
+
+NOTICE_PAIRS = {family: [word_pairs(words_of(t)) for t in notices] for family, notices in TEMPLATES.items()}
+
+
 def template_share(words: list[str], family: str) -> float:
     """The largest share of a notice's word pairs that the paragraph has."""
-    pairs = set(zip(words, words[1:]))
-    return max(len(pairs & (own := set(zip(t, t[1:])))) / len(own) for t in map(words_of, TEMPLATES[family]))
+    return max(len(word_pairs(words) & own) / len(own) for own in NOTICE_PAIRS[family])
 
 
 def find_licences(docs: DataFrame, sample: int = 2000, confidence: float = 0.5, agreement: float = 0.6) -> DataFrame:
@@ -106,7 +112,7 @@ def find_licences(docs: DataFrame, sample: int = 2000, confidence: float = 0.5,
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 for n, paragraph in enumerate((text or "").split("\n")):
                     words = words_of(paragraph)
-                    if len(telling.intersection(words)) < 1:
+                    if telling.isdisjoint(words):
                         continue
                     p = known.probabilities(features(words))
                     best = int(p.argmax())
