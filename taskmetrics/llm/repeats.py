@@ -1,6 +1,7 @@
 """Passages that occur more than once, byte for byte, found by sorting suffixes at shared anchors."""
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -155,16 +156,23 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
                 yield pd.DataFrame([(w["gram"], w["near"], raw[max(0, w["at"] - reach):w["at"]], raw[w["at"]:w["at"] + length]) for w in found],
                                    columns=["gram", "near", "before", "after"])
 
-    def sort(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("near")
-        left, right = Surroundings(group["before"].tolist(), group["after"].tolist()).repeated(length)
-        return pd.DataFrame({"gram": group["gram"], "near": group["near"], "left": left, "right": right})
+    def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in zip(batch["gram"], batch["near"], batch["before"], batch["after"]))
+        out = []
+        for gram, group in itertools.groupby(rows, key=lambda row: row[0]):
+            places = {near: (before, after) for _, near, before, after in group}
+            left, right = Surroundings(*map(list, zip(*places.values()))).repeated(length)
+            out += [(gram, near, x, y) for near, x, y in zip(places, left, right) if y]
+            if len(out) >= 10_000:
+                yield pd.DataFrame(out, columns=["gram", "near", "left", "right"])
+                out = []
+        yield pd.DataFrame(out, columns=["gram", "near", "left", "right"])
 
     extents = (once.mapInPandas(surroundings, "gram long, near long, before binary, after binary")
-               .groupBy("gram").applyInPandas(sort, "gram long, near long, left int, right int"))
+               .repartition("gram").sortWithinPartitions("gram").mapInPandas(sort, "gram long, near long, left int, right int"))
     # Equal surroundings repeat as a whole.
     whole = different.where("n > 1").select("gram", "near", F.lit(reach).alias("left"), F.lit(length).alias("right"))
-    reaches = whole.union(extents.where("right > 0")).groupBy("gram", "near").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+    reaches = whole.union(extents).groupBy("gram", "near").agg(F.max("left").alias("left"), F.max("right").alias("right"))
     spans = (places.join(reaches, ["gram", "near"]).groupBy("doc_id", "h")
              .agg(F.collect_set(F.struct(F.greatest(F.col("at") - F.col("left"), F.lit(0)).alias("start"), (F.col("at") + F.col("right")).alias("end"))).alias("spans")))
     joined = texts.alias("d").join(spans.alias("w"), match, "left")
