@@ -7,7 +7,7 @@ BIGINT, a quoted number is STRING), which is what the record schema checks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from taskmetrics import schemas
@@ -22,13 +22,26 @@ TODO_FIELD_TYPES = {
 }
 
 
+END_OF_BODY = "end of body"
+
+
 def parse(body: Column) -> Column:
-    """The body as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT, or null when it is not exactly one valid JSON value.
+
+    Spark's parser stops after the first value. So the body is read as the
+    first element of an array that must go on with a marker and then end: text
+    after the value, or a second value, breaks that. Repeated keys are valid
+    JSON (the last one counts), which the session has to allow.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    array = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_OF_BODY}"]')))
+    alone = ((F.try_variant_get(array, "$[1]", "string") == END_OF_BODY)
+             & F.try_variant_get(array, "$[2]", "variant").isNull())
+    return F.when(alone, F.try_variant_get(array, "$[0]", "variant"))
 
 
 def is_json(body: Column) -> Column:
-    return F.try_parse_json(body).isNotNull()
+    return parse(body).isNotNull()
 
 
 def json_type(value: Column) -> Column:

@@ -141,6 +141,29 @@ def fetch_with_retry(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     return fetch_outcomes(runs, attempts).select(*OUTCOME_COLUMNS)
 
 
+def collection_outcomes(attempts: DataFrame, max_attempts: int = 3,
+                        retry_delay_s: float = 1.0) -> DataFrame:
+    """The retry policy applied to each recorded fetch of the whole users
+    collection: outcome, attempts used, last status, success body and total wait.
+
+    Copies of an attempt count once; an attempt without a row got no response.
+    A fetch that fails stays as a row.
+    """
+    in_time = F.col("attempt").between(1, max_attempts)
+    cls = attempt_class(F.col("status"), F.col("body"))
+    response = F.struct(cls.alias("outcome"), "attempt", "status", "body")
+    decided = attempts.groupBy("fetch_id").agg(
+        F.min_by(response, F.when(in_time & (cls != F.lit("retry")), F.col("attempt"))).alias("_end"),
+        F.max(F.when(F.col("attempt") == max_attempts, F.col("status"))).alias("_last"))
+    used = F.coalesce("_end.attempt", F.lit(max_attempts))
+    return decided.select(
+        "fetch_id", F.coalesce("_end.outcome", F.lit("exhausted")).alias("outcome"),
+        used.cast("int").alias("attempts"),
+        F.when(F.col("_end").isNotNull(), F.col("_end.status")).otherwise(F.col("_last")).alias("last_status"),
+        F.when(F.col("_end.outcome") == "success", F.col("_end.body")).alias("body"),
+        (F.lit(retry_delay_s) * (F.pow(F.lit(2.0), used - 1) - 1)).alias("wait_s"))
+
+
 def _with_variant(df: DataFrame, body: str) -> DataFrame:
     """Parse ``body`` once into ``_v`` and name its JSON type once in ``_kind``;
     the checks below read these columns instead of re-parsing the text."""

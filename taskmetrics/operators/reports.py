@@ -180,7 +180,9 @@ def approx_distinct(column: str, lg_config_k: int = 14) -> Column:
     """Distinct count estimated with a DataSketches HLL sketch (2**lg_config_k
     buckets; about 0.8% relative standard error at 14). Sketches are merged
     across partitions, so no distinct values are shuffled."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k))
+    # The sketch leaves out empty strings, so each value gets a character in front.
+    value = F.concat(F.lit("="), F.col(column).cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k))
 
 
 def approx_global_totals(merged: DataFrame, lg_config_k: int = 14) -> DataFrame:

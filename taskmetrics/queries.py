@@ -87,8 +87,9 @@ def completed_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned todos in todo id order (nulls last), as the processed table is written."""
-    todos = _layer(spark, data_dir, ["id"]).select(F.col("id").alias("todo_id"))
-    return with_position(todos, [F.col("todo_id").asc_nulls_last()])
+    todos = _layer(spark, data_dir, ["id"]).select(F.col("id").alias("todo_id"), "requested_id")
+    # The second key splits the rows without an id over several tasks.
+    return with_position(todos, [F.col("todo_id").asc_nulls_last(), F.col("requested_id")]).drop("requested_id")
 
 
 def sort_users_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,7 +309,8 @@ def clean_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five reports and the summary; status per output."""
     merged = merge_todos_users(spark, data_dir)
-    return pipelines.build_reports(spark, merged, scratch_dir(spark, "reports")).status
+    rollup = todo_rollup_by_owner(spark, data_dir)  # counts only; no title is shuffled
+    return pipelines.build_reports(spark, merged, scratch_dir(spark, "reports"), rollup).status
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,21 +369,24 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fetch of the users collection: one row per snapshot (a successful
-    response) with the number of user elements it returned, those with an id
-    and the distinct ids."""
+    """Each landed users collection: one row per snapshot with the number of
+    user elements it returned, those with an id and the distinct ids."""
     snaps = tables.user_snapshots(spark, data_dir)
     return (snaps.groupBy("snapshot_id")
             .agg(F.min("fetched_at").alias("fetched_at"),
                  F.count(F.lit(1)).alias("elements"),
                  F.count("id").alias("with_id"),
                  F.count_distinct("id").alias("distinct_ids"))
-            .select("snapshot_id", "fetched_at", F.lit("success").alias("outcome"),
-                    F.lit(1).alias("attempts"), "elements", "with_id", "distinct_ids"))
+            .select("snapshot_id", "fetched_at", "elements", "with_id", "distinct_ids"))
+
+
+def fetch_collection_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each recorded fetch of the users collection ended under the retry policy."""
+    return fetch.collection_outcomes(spark.read.parquet(f"{data_dir}/user_fetch_attempts.parquet"))
 
 
 FETCH_COLLECTION_SQL = """
-SELECT snapshot_id, min(fetched_at) AS fetched_at, 'success' AS outcome, 1 AS attempts,
+SELECT snapshot_id, min(fetched_at) AS fetched_at,
        count(*) AS elements, count(id) AS with_id, count(DISTINCT id) AS distinct_ids
 FROM user_records GROUP BY snapshot_id
 """
