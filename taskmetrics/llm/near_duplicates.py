@@ -131,14 +131,69 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return pairs.join(left, "a").join(right, "b").where(close("text_a", "text_b")).select("a", "b")
 
 
+def linked_in_block(texts: list[str], threshold: float) -> list[tuple[int, int]]:
+    """Links that join the same texts as all pairs of at least ``threshold`` do.
+
+    A run of words that occurs w times counts as w different items, so the
+    overlaps of all bags are products of 0/1 rows, taken some columns at a time.
+    """
+    bags = [shingles(t) for t in texts]
+    owner, runs, counts = np.repeat(np.arange(len(bags)), [len(b[0]) for b in bags]), *(np.concatenate(x) for x in zip(*bags))
+    owner, runs = np.repeat(owner, counts), np.repeat(runs, counts)
+    runs = runs + scrambled((np.arange(len(runs)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.uint64))
+    _, column, times = np.unique(runs, return_inverse=True, return_counts=True)
+    sizes = np.bincount(owner, minlength=len(bags))
+    place = np.cumsum(times > 1) - 1  # items of one text alone overlap with nothing
+    owner, column = owner[times[column] > 1], place[column[times[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    overlap = np.zeros((len(bags), len(bags)))
+    for begin in range(0, int(column.max(initial=-1)) + 1, 4096):
+        some = slice(*np.searchsorted(column, [begin, begin + 4096]))
+        grid = np.zeros((len(bags), 4096), np.float32)
+        grid[owner[some], column[some] - begin] = 1
+        overlap += grid @ grid.T
+    close = overlap >= threshold * (sizes[:, None] + sizes - overlap)
+    links, waiting = [], np.ones(len(bags), bool)
+    for start in range(len(bags)):
+        reached = [start] if waiting[start] else []
+        waiting[start] = False
+        while reached:
+            at = reached.pop()
+            found = np.flatnonzero(close[at] & waiting)
+            waiting[found] = False
+            links += [(at, int(x)) for x in found]
+            reached += found.tolist()
+    return links
+
+
+def _linked_in_buckets(members: DataFrame, texts: DataFrame, threshold: float, most_texts: int = 500, most_words: int = 500_000) -> DataFrame:
+    """Links among all texts that share a bucket in ``members(band, id, words)``.
+
+    A bucket is cut into blocks of bounded size, and each task gets two blocks
+    at a time, so a large bucket spreads over many tasks and only links leave them.
+    """
+    blocks = members.groupBy("band").agg(F.ceil(F.greatest(F.count("*") / most_texts, F.sum("words") / most_words)).cast("int").alias("blocks"))
+    dealt = members.join(blocks, "band").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    dealt = dealt.select("band", "id", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        ids = group["id"].to_numpy()
+        return pd.DataFrame([(ids[a], ids[b]) for a, b in linked_in_block(list(group["text"]), threshold)], columns=["a", "b"])
+
+    return dealt.join(texts.withColumnRenamed("doc_id", "id"), "id").select(
+        "band", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "id", "text",
+    ).groupBy("band", "one", "two").applyInPandas(run, "a long, b long").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
     """``(doc_id, class_id)`` for every row of ``docs``; classes are named by their smallest id.
 
     Texts with the same words form one class from the start and are searched
     once. The others meet where a band of their signatures is equal. In each
-    such bucket all texts are compared with the first one; then texts that are
-    still apart are compared across their classes, so no link between different
-    texts is lost, while texts that are already joined are never paired.
+    such bucket all texts are compared with the first one; buckets that are
+    still apart after that are compared in full, in blocks inside tasks, so no
+    link between different texts is lost.
     Texts without words (null, empty, signs only) are classes of their own.
     Repeated rows stay; a null ``doc_id`` has a null class.
     """
@@ -157,10 +212,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
     parts = shared.join(connected_components(links).withColumnRenamed("component", "part"), "id", "left").select(
         "band", "id", "words", F.coalesce("part", "id").alias("part"))
     split = parts.groupBy("band").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("band")
-    apart = parts.join(split, "band").checkpoint()
-    other = apart.toDF("band", "b", "words_b", "part_b")
-    crossing = apart.join(other, "band").where("part < part_b").where(alike("words", "words_b")).select(F.col("id").alias("a"), "b").distinct().join(stars, ["a", "b"], "left_anti")
-    classes = connected_components(links.union(_verified(crossing, texts, threshold)))
+    apart = _linked_in_buckets(parts.join(split, "band"), texts, threshold)
+    classes = connected_components(links.union(apart))
     members = digests.join(unique.select("same", "id"), "same").join(classes, "id", "left").select("doc_id", F.coalesce("component", "id").alias("class_id")).distinct()
     return docs.select("doc_id").join(members, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 

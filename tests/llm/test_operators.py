@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from taskmetrics.llm.licences import find_licences
 from taskmetrics.llm.mixing import apportion, mix, mixed_texts
-from taskmetrics.llm.near_duplicates import near_duplicate_classes, shingles, signatures, similarity
+from taskmetrics.llm.near_duplicates import linked_in_block, near_duplicate_classes, shingles, signatures, similarity
 from taskmetrics.llm.packing import assign, pack_documents
 from taskmetrics.llm.personal_data import find_personal_data, mask_personal_data
 from taskmetrics.llm.preferences import format_preferences
@@ -172,3 +172,22 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicate_classes(none).count() == 0 == repeated_spans(none).count()
     assert find_personal_data(none).count() == 0 == mix(none).count() == find_licences(none).count()
+
+
+def test_blocks_join_the_same_texts_as_all_pairs():
+    rng = np.random.default_rng(3)
+    base = [f"w{i}" for i in range(60)]
+    # Texts made up for the test: the same words with some of them replaced or repeated.
+    texts = [" ".join(w if rng.random() > 0.03 else f"x{rng.integers(9)} x x" for w in base) for _ in range(40)]
+    bags = [shingles(t) for t in texts]
+
+    def groups(links):
+        root = list(range(len(texts)))
+        for a, b in links:
+            root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+        return root
+
+    pairs = [(a, b) for a in range(40) for b in range(a) if similarity(bags[a], bags[b]) >= 0.8]
+    found = linked_in_block(texts, 0.8)
+    assert pairs and {(max(p), min(p)) for p in found} <= set(pairs)
+    assert groups(found) == groups(pairs)
