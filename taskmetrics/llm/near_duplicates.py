@@ -131,8 +131,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return pairs.join(left, "a").join(right, "b").where(close("text_a", "text_b")).select("a", "b")
 
 
-def linked_in_block(texts: list[str], threshold: float) -> list[tuple[int, int]]:
-    """Links that join the same texts as all pairs of at least ``threshold`` do.
+def linked_in_block(texts: list[str], parts: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Links that join the same ``parts`` as all pairs of at least ``threshold`` do.
 
     A run of words that occurs w times counts as w different items, so the
     overlaps of all bags are products of 0/1 rows, taken some columns at a time.
@@ -156,33 +156,35 @@ def linked_in_block(texts: list[str], threshold: float) -> list[tuple[int, int]]
     close = overlap >= threshold * (sizes[:, None] + sizes - overlap)
     links, waiting = [], np.ones(len(bags), bool)
     for start in range(len(bags)):
-        reached = [start] if waiting[start] else []
-        waiting[start] = False
+        reached = np.flatnonzero(waiting & (parts == parts[start])).tolist()
+        waiting[reached] = False
         while reached:
             at = reached.pop()
-            found = np.flatnonzero(close[at] & waiting)
-            waiting[found] = False
-            links += [(at, int(x)) for x in found]
-            reached += found.tolist()
+            for found in np.flatnonzero(close[at] & waiting):
+                if waiting[found]:
+                    links.append((at, int(found)))
+                    whole = np.flatnonzero(parts == parts[found])
+                    waiting[whole] = False
+                    reached += whole.tolist()
     return links
 
 
 def _linked_in_buckets(members: DataFrame, texts: DataFrame, threshold: float, most_texts: int = 500, most_words: int = 500_000) -> DataFrame:
-    """Links among all texts that share a bucket in ``members(band, id, words)``.
+    """Links among all texts that share a bucket in ``members(band, id, words, part)``.
 
     A bucket is cut into blocks of bounded size, and each task gets two blocks
     at a time, so a large bucket spreads over many tasks and only links leave them.
     """
     blocks = members.groupBy("band").agg(F.ceil(F.greatest(F.count("*") / most_texts, F.sum("words") / most_words)).cast("int").alias("blocks"))
     dealt = members.join(blocks, "band").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    dealt = dealt.select("band", "id", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.select("band", "id", "part", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         ids = group["id"].to_numpy()
-        return pd.DataFrame([(ids[a], ids[b]) for a, b in linked_in_block(list(group["text"]), threshold)], columns=["a", "b"])
+        return pd.DataFrame([(ids[a], ids[b]) for a, b in linked_in_block(list(group["text"]), group["part"].to_numpy(), threshold)], columns=["a", "b"])
 
     return dealt.join(texts.withColumnRenamed("doc_id", "id"), "id").select(
-        "band", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "id", "text",
+        "band", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "id", "part", "text",
     ).groupBy("band", "one", "two").applyInPandas(run, "a long, b long").distinct()
 
 
@@ -212,7 +214,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
     parts = shared.join(connected_components(links).withColumnRenamed("component", "part"), "id", "left").select(
         "band", "id", "words", F.coalesce("part", "id").alias("part"))
     split = parts.groupBy("band").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("band")
-    apart = _linked_in_buckets(parts.join(split, "band"), texts, threshold)
+    apart = _linked_in_buckets(parts.join(split, "band"), texts, threshold).checkpoint()
     classes = connected_components(links.union(apart))
     members = digests.join(unique.select("same", "id"), "same").join(classes, "id", "left").select("doc_id", F.coalesce("component", "id").alias("class_id")).distinct()
     return docs.select("doc_id").join(members, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

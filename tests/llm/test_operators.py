@@ -188,6 +188,9 @@ def test_blocks_join_the_same_texts_as_all_pairs():
         return root
 
     pairs = [(a, b) for a in range(40) for b in range(a) if similarity(bags[a], bags[b]) >= 0.8]
-    found = linked_in_block(texts, 0.8)
+    found = linked_in_block(texts, np.arange(40), 0.8)
     assert pairs and {(max(p), min(p)) for p in found} <= set(pairs)
     assert groups(found) == groups(pairs)
+    parts = np.arange(40) // 2
+    joined = [(2 * i, 2 * i + 1) for i in range(20)]
+    assert groups(joined + linked_in_block(texts, parts, 0.8)) == groups(joined + pairs)
