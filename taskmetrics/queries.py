@@ -19,12 +19,16 @@ from taskmetrics.operators import clean, fetch, join, rates, reports, upsert
 from taskmetrics.plans import end_to_end, history, incremental, pipelines
 from taskmetrics.plans import ingest as ingest_plan
 from taskmetrics.session import scratch_dir
-from taskmetrics.sources import files, raw_todos, raw_users, tables
+from taskmetrics.sources import files, raw_todos, raw_users, tables, user_collections
 
 # The past instant that the as-of queries reconstruct.
 AS_OF = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 
 
+# The first instant of each month over which the company trend is shown.
+MONTHS = [dt.datetime(2026 + m // 12, m % 12 + 1, 1, tzinfo=dt.timezone.utc) for m in range(1, 13)]
+
+
 # ---- raw layers -------------------------------------------------------------
 
 def raw_layer_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,6 +358,23 @@ def summary_report_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
                                         tables.user_snapshots(spark, data_dir), AS_OF)
 
 
+def todo_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each raw todo record with the time it was valid."""
+    return history.todo_history(tables.todo_landings(spark, data_dir))
+
+
+def completion_trend_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Todo totals and completion rate of each company, month by month."""
+    return history.completion_trend_by_company(
+        tables.todo_landings(spark, data_dir), clean_users(spark, data_dir), MONTHS)
+
+
+def land_users_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every successful users fetch landed as a raw snapshot, one row per user."""
+    root = scratch_dir(spark, "users-collections")
+    return user_collections.land_users_collections(fetch_collection_with_retry(spark, data_dir), root)
+
+
 def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user completion report refreshed after an ingest by rewriting only
     the owners whose records changed."""

@@ -62,6 +62,9 @@ CASES = {
     "sink_json": (q.sink_json, reports.SUMMARY_REPORT_SQL),
     "scan_json_envelope": (q.scan_json_envelope, files.SCAN_JSON_ENVELOPE_SQL),
     "summary_report_as_of": (q.summary_report_as_of, history.SUMMARY_REPORT_AS_OF_SQL),
+    "todo_history": (q.todo_history, history.TODO_HISTORY_SQL),
+    "completion_trend_by_company": (q.completion_trend_by_company,
+                                    history.COMPLETION_TREND_BY_COMPANY_SQL),
     "incremental_report_refresh": (q.incremental_report_refresh,
                                    incremental.INCREMENTAL_REPORT_REFRESH_SQL),
     "fetch_collection": (q.fetch_collection, q.FETCH_COLLECTION_SQL),
