@@ -317,6 +317,14 @@ def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.build_reports(spark, merged, scratch_dir(spark, "reports"), rollup).status
 
 
+def report_files_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five report files, record by record, as a reader of the files sees them."""
+    root = scratch_dir(spark, "report-files")
+    rollup = todo_rollup_by_owner(spark, data_dir)
+    pipelines.build_reports(spark, merge_todos_users(spark, data_dir), root, rollup, positions=False)
+    return pipelines.report_records(spark, root)
+
+
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job over the input tables; returns the summary it wrote."""
     result = end_to_end.run_end_to_end(
