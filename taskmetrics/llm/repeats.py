@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskmetrics.llm.near_duplicates import scrambled
+from taskmetrics.session import scratch_dir
 
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 GRAM = 50
@@ -118,13 +119,34 @@ def _cut(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), np.uint8)
 
 
-def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
+def repeated_windows(around: DataFrame, length: int, most: int) -> DataFrame:
+    """``(gram, near, left, right)`` as ``Surroundings.repeated`` finds them, for anchors
+    with too many different surroundings for one task.
+
+    Each string of ``length`` bytes that holds the anchor is counted by its place
+    in it and its 128-bit hash. Strings found more than ``most`` times are few and
+    go to all tasks, so no task gets all places of one string.
+    """
+    key = ["gram", "offset", "window"]
+    size = F.length("before")
+    offsets = F.sequence(F.greatest(F.lit(0), length - F.length("after")), size)
+    windows = (around.select("gram", "near", size.alias("size"), F.concat("before", "after").alias("bytes"), F.explode(offsets).alias("offset"))
+               .select("gram", "near", "offset", F.unhex(F.md5(F.substring("bytes", F.col("size") - F.col("offset") + 1, F.lit(length)))).alias("window")))
+    counts = windows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    common = F.broadcast(counts.where(F.col("n") > most).select(key))
+    rare = counts.where(F.col("n") <= most).select(key)
+    found = windows.join(common, key).union(windows.join(common, key, "left_anti").join(rare, key).select(*key, "near"))
+    return found.groupBy("gram", "near").agg(F.max("offset").alias("left"), (length - F.min("offset")).alias("right"))
+
+
+def repeated_spans(docs: DataFrame, length: int = 200, most_sorted: int = 4000) -> DataFrame:
     """``docs(doc_id, text)`` with ``spans``, the byte ranges covered by strings of
     ``length`` bytes that also start elsewhere in the same or any other text.
 
     Equal strings share an anchor, so only places with equal anchors can
     match. Places whose whole surroundings are equal are counted, never listed;
-    only different surroundings of one anchor are sorted. Null and short texts
+    only different surroundings of one anchor are sorted. An anchor with more than
+    ``most_sorted`` of them is left to ``repeated_windows``. Null and short texts
     have no spans. Repeated rows count as repeats of each other.
     """
     reach = length - GRAM
@@ -140,11 +162,13 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
                     near = [xxhash.xxh3_64_intdigest(raw[max(0, a - reach):a + length], min(a, reach)) for a in at.tolist()]
                     yield pd.DataFrame({"doc_id": pd.array([doc] * len(at), "Int64"), "h": h, "at": at, "gram": grams.view(np.int64), "near": np.array(near, np.uint64).view(np.int64)})
 
-    places = keyed.select("doc_id", "text", "key.h").mapInPandas(find, "doc_id long, h long, at int, gram long, near long").checkpoint()
+    spark, root = docs.sparkSession, scratch_dir(docs.sparkSession, "repeats")
+    keyed.select("doc_id", "text", "key.h").mapInPandas(find, "doc_id long, h long, at int, gram long, near long").write.parquet(f"{root}/places")
+    places = spark.read.parquet(f"{root}/places")
     different = places.groupBy("gram", "near").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "h", "at")).alias("one"))
-    several = different.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    sorted_out = different.join(several, "gram")
-    wanted = sorted_out.groupBy("one.doc_id", "one.h").agg(F.collect_list(F.struct("one.at", "gram", "near")).alias("wanted"))
+    several = different.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").checkpoint()
+    compared = different.join(several, "gram")
+    wanted = compared.groupBy("one.doc_id", "one.h").agg(F.collect_list(F.struct("one.at", "gram", "near", "kinds")).alias("wanted"))
     match = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.h") == F.col("w.h"))
     texts = keyed.select("doc_id", "key.h", "text")
     once = texts.alias("d").join(wanted.alias("w"), match).select("text", "wanted", "d.doc_id", "d.h")
@@ -153,8 +177,8 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         for batch in batches:
             for text, found in zip(batch["text"], batch["wanted"]):
                 raw = text.encode()
-                yield pd.DataFrame([(w["gram"], w["near"], raw[max(0, w["at"] - reach):w["at"]], raw[w["at"]:w["at"] + length]) for w in found],
-                                   columns=["gram", "near", "before", "after"])
+                yield pd.DataFrame([(w["gram"], w["near"], w["kinds"], raw[max(0, w["at"] - reach):w["at"]], raw[w["at"]:w["at"] + length]) for w in found],
+                                   columns=["gram", "near", "kinds", "before", "after"])
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in zip(batch["gram"], batch["near"], batch["before"], batch["after"]))
@@ -168,8 +192,12 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
                 out = []
         yield pd.DataFrame(out, columns=["gram", "near", "left", "right"])
 
-    extents = (once.mapInPandas(surroundings, "gram long, near long, before binary, after binary")
+    once.mapInPandas(surroundings, "gram long, near long, kinds long, before binary, after binary").write.parquet(f"{root}/around")
+    around, wide = spark.read.parquet(f"{root}/around"), F.col("kinds") > most_sorted
+    extents = (around.where(~wide).select("gram", "near", "before", "after")
                .repartition("gram").sortWithinPartitions("gram").mapInPandas(sort, "gram long, near long, left int, right int"))
+    if not several.where(wide).isEmpty():
+        extents = extents.union(repeated_windows(around.where(wide), length, most_sorted))
     # Equal surroundings repeat as a whole.
     whole = different.where("n > 1").select("gram", "near", F.lit(reach).alias("left"), F.lit(length).alias("right"))
     reaches = whole.union(extents).groupBy("gram", "near").agg(F.max("left").alias("left"), F.max("right").alias("right"))

@@ -132,7 +132,11 @@ def test_licence_notices_are_found(spark):
     assert [(r["doc_id"], r["paragraph"], r["family"]) for r in find_licences(spark.createDataFrame(rows, DOCS)).collect()] == [(50, 1, "mit")]
 
 
-def test_repeated_bytes_match_brute_force(docs):
+@pytest.mark.parametrize("bounds", [{}, {"most_sorted": 1}, {"most_sorted": 3}])
+def test_repeated_bytes_match_brute_force(spark, docs, bounds):
+    # Made-up texts: one passage with other words around it each time.
+    passage = made_up_text(20, 70)
+    docs = docs.union(spark.createDataFrame([(20 + i, made_up_text(30 + i // 2, 40) + passage[i % 3:] + made_up_text(50 + i, 40), "s", 0) for i in range(12)], DOCS))
     rows = docs.select("doc_id", "text").collect()
     data = [(r["text"] or "").encode() for r in rows]
     counts: dict[bytes, int] = {}
@@ -142,7 +146,7 @@ def test_repeated_bytes_match_brute_force(docs):
     expected = sorted((r["doc_id"], zlib.crc32(bytes(any(counts[d[j:j + 200]] > 1 for j in range(max(0, i - 199), min(i, len(d) - 200) + 1)) for i in range(len(d)))))
                       for r, d in zip(rows, data))
     found = []
-    for r in repeated_spans(docs).collect():
+    for r in repeated_spans(docs, **bounds).collect():
         mask = bytearray(len((r["text"] or "").encode()))
         for s in r["spans"]:
             mask[s["start"]:s["end"]] = b"\1" * (s["end"] - s["start"])
