@@ -3,6 +3,7 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taskmetrics.llm.mixing import mix, mixed_texts
 from taskmetrics.llm.near_duplicates import near_duplicate_classes
@@ -19,9 +20,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document that names its class of near copies stays."""
-    first = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One row of each class of near copies stays, the one with the smallest ``doc_id``.
+
+    Rows are told apart by a key of their own, as a ``doc_id`` may be null or
+    repeated; it is written once, so that it stays the same. Texts without words
+    are no copies of each other, only whole rows that repeat are.
+    """
+    worded = F.coalesce(F.col("text").rlike(r"[\p{L}\p{N}_]"), F.lit(False))
+    different = docs.where(worded).union(docs.where(~worded).dropDuplicates())
+    path = scratch_dir(spark, "rows")
+    different.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = classes.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from taskmetrics.llm.licences import find_licences
 from taskmetrics.llm.mixing import apportion, mix, mixed_texts
 from taskmetrics.llm.near_duplicates import linked_in_block, near_duplicate_classes, shingles, signatures, similarity
@@ -126,6 +127,14 @@ def test_near_duplicates_share_a_class(docs):
     assert classes[5] == 5 and classes[6] == 6
 
 
+def test_one_row_of_each_class_of_near_copies_stays(spark):
+    one, two, three = (made_up_text(i, 60) for i in (1, 2, 3))
+    rows = [(None, one, "s", 0), (None, two, "s", 0), (7, two, "s", 0), (4, three, "s", 0), (4, three, "s", 0), (3, three + " x", "s", 0),
+            (5, None, "s", 0), (5, None, "s", 0), (6, None, "s", 0), (None, "", None, None)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[i] for i in (0, 2, 5, 6, 8, 9)], key=str)
+
+
 def test_licence_notices_are_found(spark):
     rows = [(i, made_up_text(i, 30), "s", 0) for i in range(40)]
     rows += [(50, "intro\nReleased under the MIT License.\nend", "s", 0), (51, "the license of the poet is great", "s", 0), (52, None, "s", 0)]
