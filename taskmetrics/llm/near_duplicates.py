@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from taskmetrics.llm.components import connected_components
 
 WORD = re.compile(r"\w+")
-MAX_WORDS = 1_000_000
+MAX_WORDS = 200_000
 
 
 class WordHashes(dict):

@@ -62,7 +62,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_i
     def pack(batches: Iterator) -> Iterator:
         import pandas as pd
         from pyspark import TaskContext
-        encode = word_tokenizer(tokenizer_file).encode
+        encode, end = word_tokenizer(tokenizer_file).encode, np.array([end_id], "<u4").tobytes()
         next_sequence = TaskContext.get().partitionId() << 32
 
         def packed(keys: list, ids: list[np.ndarray]) -> pd.DataFrame:
@@ -79,7 +79,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_i
         for batch in batches:
             for key, text in zip(batch["doc_id"].array, batch["text"]):
                 keys.append(None if pd.isna(key) else int(key))
-                ids.append(np.array([*encode(text or ""), end_id], "<u4"))
+                ids.append(np.frombuffer(encode(text or "") + end, "<u4"))
                 tokens += len(ids[-1])
                 if tokens >= block_tokens:
                     yield packed(keys, ids)

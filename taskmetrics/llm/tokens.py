@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import functools
+import re
 import unicodedata
 
-MAX_WORDS = 1_000_000
+import numpy as np
+
+MAX_WORDS = 600_000
+# Python also splits at these four control characters; the tokenizer doesn't.
+JOINING = "\x1c\x1d\x1e\x1f"
+SPACED = re.compile(f"(?:[^\\s]|[{JOINING}])+")
 
 
 class WordTokenizer:
@@ -13,14 +19,15 @@ class WordTokenizer:
     lower-cases and drops white space.
 
     Words never merge across white space, so a text's ids are those of its
-    words in turn. The ids of a word are kept for the next text. Plain words go
-    straight to the BPE model, all others through the full tokenizer.
+    words in turn. The ids of a word are kept for the next text, as little-endian
+    unsigned 32-bit numbers. Plain words go straight to the BPE model, all others
+    through the full tokenizer.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         self.letters: dict[int, str] = {}
 
     def _plain(self, word: str) -> list[int]:
@@ -30,28 +37,29 @@ class WordTokenizer:
         return [t.id for t in self.tokenizer.model.tokenize(word.translate(self.letters))]
 
     def _ids(self, word: str) -> list[int]:
-        stem, end = (word[:-1], word[-1]) if word[-1] in ".," and word[:-1].isalpha() else (word, "")
-        if end:
-            return self.lookup(stem) + self.lookup(end)
         if word.isalpha() and unicodedata.is_normalized("NFC", word) and word.islower():
             return self._plain(word)
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
-    def lookup(self, word: str) -> list[int]:
+    def lookup(self, word: str) -> bytes:
         ids = self.known.get(word)
         if ids is None:
+            if word[-1] in ".," and word[:-1].isalpha():
+                ids = self.lookup(word[:-1]) + self.lookup(word[-1])
+            else:
+                ids = np.array(self._ids(word), "<u4").tobytes()
             if len(self.known) >= MAX_WORDS:
                 self.known.clear()
-            ids = self.known[word] = self._ids(word)
+            self.known[word] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        known, out = self.known, []
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text``, four bytes each."""
         # Python lower-cases a final sigma by its place in the word; the tokenizer doesn't.
-        for word in (text if "Σ" in text else text.lower()).split():
-            ids = known.get(word)
-            out += self.lookup(word) if ids is None else ids
-        return out
+        text = "".join(map(str.lower, text)) if "Σ" in text else text.lower()
+        words = SPACED.findall(text) if any(c in text for c in JOINING) else text.split()
+        known, lookup = self.known.get, self.lookup
+        return b"".join([known(w) or lookup(w) for w in words])
 
 
 @functools.cache

@@ -9,9 +9,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taskmetrics.llm.sampling import hashed_sample
+
 WORD = re.compile(r"\w+")
 WORD_ROWS, CHAR_ROWS, WIDTH, HIDDEN = 1 << 14, 1 << 12, 8, 8
-MAX_WORDS = 400_000
+MAX_WORDS = 150_000
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -221,15 +223,17 @@ class WindowNetwork:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = 4000,
                  longest: int = 8_000, size: int = 32, step: int = 16) -> WindowNetwork:
-    """Train on at most ``sample`` labelled texts of at most ``longest`` characters.
+    """Train on ``sample`` labelled texts at most, leaving out those of more than
+    ``longest`` characters.
 
-    The sample is drawn by a hash of ``doc_id``, so reruns agree. ``usable``
-    says which ids may teach. Without any labelled text the network stays as
-    it started.
+    The sample is drawn by a hash of ``doc_id``, so reruns agree, and only its
+    texts are read into the driver. ``usable`` says which ids may teach. Without
+    any labelled text the network stays as it started.
     """
-    rows = (docs.select("doc_id", "text").where(usable & (F.length("text") <= longest))
-            .join(labels.where(usable & F.col("toxic").isNotNull()).select("doc_id", "toxic"), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "text", "toxic").limit(sample).toPandas())
+    some = hashed_sample(labels.where(usable & F.col("toxic").isNotNull()).select("doc_id", "toxic"), "doc_id", sample)
+    rows = docs.select("doc_id", "text").where(F.length("text") <= longest).join(some, "doc_id").toPandas()
+    order = rows.assign(turn=[zlib.crc32(str(i).encode()) for i in rows["doc_id"]])
+    rows = order.sort_values(["turn", "doc_id", "text", "toxic"], ignore_index=True)
     network = WindowNetwork()
     if len(rows):
         network.fit(rows["text"].tolist(), rows["toxic"].to_numpy(np.float32), size, step)
