@@ -14,8 +14,10 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-# A word that may be an identifier: six or more characters, among them a digit.
-TOKEN = r"(?<!\S)(?=\S{0,40}[0-9])[A-Za-z0-9+@._%:/-]{6,64}(?=[,;)]?(?:\s|\z))"
+# A word that may be an identifier: six or more characters, among them a digit,
+# after white space, a bracket, a quote or a sign such as "=".
+TOKEN = r"(?<![^\s(\[{<\"'=#])(?=[^\s=]{0,40}[0-9])[A-Za-z0-9+@._%:/-]{6,64}(?=[,;.!?)\]}>\"']{0,3}(?:\s|\z))"
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
 def _luhn(digits: Column) -> Column:
@@ -39,7 +41,7 @@ def _valid(kind: str, found: Column) -> Column:
 
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
-    """All matches as ``array<struct<start,end,rank,kind,value>>``, in code points.
+    """All matches as ``array<struct<start,rank,end,kind,value>>``, in code points.
 
     Splitting at the matches gives the texts between them; lengths then add up
     to the positions.
@@ -47,12 +49,12 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
     rank = [*PATTERNS, "id"].index(kind)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,rank:int,kind:string,value:string>>").alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def add(state: Column, step: Column) -> Column:
         begin = state["at"] + F.length(step["gap"])
         end = begin + F.coalesce(F.length(step["value"]), F.lit(0))
-        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), step["value"].alias("value"))
+        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), step["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     spans = F.aggregate(F.slice(steps, F.lit(1), F.size(found)), start, add)["spans"]
@@ -64,26 +66,29 @@ def _overlaps(spans: Column, one: Column) -> Column:
 
 
 def _contexts(found: DataFrame) -> DataFrame:
-    """Identifier-like words with the lexical patterns they stand in.
+    """Base spans (seeds) and identifier-like words with the lexical patterns they stand in.
 
     The patterns are the word before, the word after and both together. The
-    shape of a word (digits as 9, letters as a) is the instance it supports.
+    shape of a span (digits as 9, letters as a) is the instance it supports.
     """
-    words = found.select("_row", F.posexplode(_matches(F.col("text"), "id", TOKEN)).alias("_n", "span"), "text", "base")
-    before = F.regexp_extract(F.substring("text", F.greatest(F.col("span.start") - 40, F.lit(0)) + 1, F.least(F.col("span.start"), F.lit(40))), r"(\S+)\s*$", 1)
+    words = F.filter(_matches(F.col("text"), "id", TOKEN), lambda w: ~_overlaps(F.col("base"), w))
+    spans = found.select("_row", "text", "base", F.explode(F.concat("base", words)).alias("span"))
+    before = F.regexp_extract(F.substring("text", F.greatest(F.col("span.start") - 40, F.lit(0)) + 1, F.least(F.col("span.start"), F.lit(40))),
+                              r"""(\S+(?:\s+[(\[{<"']+)?)\s*$""", 1)
     after = F.regexp_extract(F.substring(F.col("text"), F.col("span.end") + 1, F.lit(40)), r"^\S?\s*(\S+)", 1)
     shape = F.regexp_replace(F.regexp_replace("span.value", "[0-9]", "9"), r"\p{L}+", "a")
     patterns = F.array(F.concat(F.lower(before), F.lit(" _")), F.concat(F.lit("_ "), F.lower(after)), F.concat(F.lower(before), F.lit(" _ "), F.lower(after)))
-    return words.select("_row", "span", shape.alias("shape"), _overlaps(F.col("base"), F.col("span")).alias("seed"), patterns.alias("patterns"))
+    return spans.select("_row", "span", shape.alias("shape"), (F.col("span.kind") != "id").alias("seed"), patterns.alias("patterns"))
 
 
 def find_personal_data(docs: DataFrame, rounds: int = 2, confidence: float = 0.6, support: int = 5) -> DataFrame:
-    """``docs`` with ``base`` and ``spans``, arrays of ``struct<start,end,rank,kind,value>``.
+    """``docs`` with ``base`` and ``spans``, arrays of ``struct<start,rank,end,kind,value>``,
+    sorted by start, then kind.
 
     ``base`` holds e-mail addresses, IP addresses, card and phone numbers by
     their fixed forms. They seed a search for other identifiers: each
-    identifier-like word links the shape of its characters with the words
-    around it. Shapes and patterns score each other in ``rounds``: a pattern
+    identifier-like word, and each base span, links the shape of its characters
+    with the words around it. Shapes and patterns score each other in ``rounds``: a pattern
     by the mean score of the words it surrounds, a shape by the mean of its
     words' patterns, seeds counting 1; ``support`` doubtful words are added to
     each mean, so rare ones stay low. A word that is no seed is reported as
@@ -95,7 +100,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 2, confidence: float = 0.6
     text = F.coalesce("text", F.lit(""))
     base = F.array_sort(F.concat(*[_matches(text, k, p) for k, p in PATTERNS.items()]))
     found = docs.withColumn("base", base).withColumn("_row", F.xxhash64("doc_id", text))
-    words = _contexts(found.where(F.col("text").rlike("[0-9]"))).checkpoint()
+    words = _contexts(found.where(F.col("text").rlike("[0-9@]"))).checkpoint()
     links = words.select("shape", "seed", F.explode("patterns").alias("pattern"))
     # One row for each pair of pattern and shape, however often it occurs.
     graph = links.groupBy("pattern", "shape").agg(F.count("*").alias("n"), F.count_if("seed").alias("seeds"))
@@ -109,7 +114,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 2, confidence: float = 0.6
     new = (words.where(~F.col("seed")).join(shapes.where(F.col("shape_score") >= confidence), "shape")
            .withColumn("pattern", F.explode("patterns")).join(good, "pattern")
            .groupBy("_row").agg(F.collect_set("span").alias("_new")))
-    spans = F.array_sort(F.concat("base", F.coalesce("_new", F.array().cast("array<struct<start:int,end:int,rank:int,kind:string,value:string>>"))))
+    spans = F.array_sort(F.concat("base", F.coalesce("_new", F.array().cast(SPANS))))
     return found.join(new, "_row", "left").withColumn("spans", spans).drop("_row", "_new")
 
 
