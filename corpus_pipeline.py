@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences, stage by stage."""
 
+import functools
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +15,30 @@ from taskmetrics.llm.toxicity import fit_toxicity, held_out, score_toxicity
 from taskmetrics.session import scratch_dir
 
 
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def keeps_columns(stage: Callable) -> Callable:
+    """Let ``stage`` see the columns of documents alone; any others travel in one
+    of their own and come back unchanged, whatever their names."""
+    @functools.wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in COLUMNS]
+        known = [c for c in docs.columns if c in COLUMNS]
+        packed = docs.select(*known, *([F.struct(*others).alias("_others")] if others else []))
+        return stage(spark, packed, sf_dir).select(*[F.col("_others")[c].alias(c) if c in others else c for c in docs.columns])
+
+    return run
+
+
+@keeps_columns
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below one half."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return score_toxicity(docs, fit_toxicity(docs, labels, ~held_out())).where("score < 0.5").select(docs.columns)
 
 
+@keeps_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each class of near copies stays, the one with the smallest ``doc_id``.
 
@@ -37,11 +57,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
+@keeps_columns
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Personal data replaced by the name of its kind."""
     return mask_personal_data(find_personal_data(docs)).select(docs.columns)
 
 
+@keeps_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sources brought to their target weights; a text taken twice is there twice."""
     return mixed_texts(mix(docs)).select(docs.columns)

@@ -1,6 +1,7 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment of text blocks."""
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,20 +46,24 @@ def capped_targets(sizes: np.ndarray, weights: np.ndarray, share: float, cap: fl
 
 
 def mix(docs: DataFrame, share: float = 1.5, cap: int = 2, cycle: tuple[int, ...] = (3, 1, 2), block: int = 4096,
-        shard: int = 1 << 22, seed: int = 11) -> DataFrame:
+        shard: int = 1 << 20, seed: int = 11) -> DataFrame:
     """``docs`` with the words that the mix takes from each document.
 
     Sources, ordered by code point with null last, weigh as ``cycle`` repeats.
     Added columns (any of these names are replaced): ``size`` (words),
     ``source_size``, ``target`` (of the source), ``taken`` and ``picks``, the
-    taken word ranges as ``array<struct<start,end,times>>``.
-
-    A source is dealt by id into shards of about ``shard`` words, and a shard
-    into blocks of equal numbers of words, ``block`` at most and 128 blocks or
-    more. Each shard gets a quota of blocks; a seeded order says which, and
-    none is taken more than ``cap`` times. Texts without words and null texts
-    take nothing. The source table alone passes through the driver: a mix names
-    its sources, and more than ``MAX_SOURCES`` raise an error.
+    taken word ranges as ``array<struct<start,end,times>>``. Other columns stay.
+
+    All words the mix takes are dealt as blocks of one width, ``block`` words at
+    most and at least 64 for the smallest target. The highest quotients of the
+    targets give each source its blocks; those of its shards (about ``shard``
+    words each, dealt by id) give each shard its own. A shard whose quota is more
+    than its words is taken whole, ``cap`` times at most; the rest of its blocks
+    are one run from a seeded start, in a seeded order of documents.
+
+    Texts without words and null texts take nothing. The source table alone
+    passes through the driver: a mix names its sources, and more than
+    ``MAX_SOURCES`` raise an error.
     """
     added = ["size", "source_size", "target", "taken", "picks"]
     sized = docs.drop(*added).withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
@@ -68,45 +73,43 @@ def mix(docs: DataFrame, share: float = 1.5, cap: int = 2, cycle: tuple[int, ...
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = np.array([r["n"] for r in totals], float)
     targets = capped_targets(sizes, np.resize(np.array(cycle, float), len(totals)), share, cap)
-    shards = [int(-(-n // shard)) or 1 for n in sizes]
+    width = int(max(1, min(block, min(targets[targets > 0], default=1) // 64)))
+    quotas = apportion(targets, round(targets.sum() / width))
     sources = docs.sparkSession.createDataFrame(
-        [(r["source"], int(n), float(t), s) for r, n, t, s in zip(totals, sizes, targets, shards)],
-        "_source string, source_size long, target double, _shards long")
-    dealt = (sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_source")))
-             .withColumn("_shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("_shards"))))
-
-    def quotas(group: pd.DataFrame) -> pd.DataFrame:
-        """Equal blocks for one source's shards; a row per shard, not per document."""
-        words, target = group["words"].to_numpy(), group["target"].iloc[0]
-        width = max(1.0, min(block, words.sum() / 128))
-        blocks = np.maximum(1, np.rint(words / width)).astype(np.int64)
-        quota = apportion(words, int(round(target / words.sum() * blocks.sum())))
-        return group[["source", "_shard"]].assign(words=words, blocks=blocks, quota=np.minimum(quota, cap * blocks))
-
-    per_shard = (dealt.where("size > 0").groupBy("source", "_shard").agg(F.sum("size").alias("words"), F.first("target").alias("target"))
-                 .groupBy("source").applyInPandas(quotas, "source string, _shard long, words long, blocks long, quota long"))
-    per_shard = per_shard.select(F.col("source").alias("_s"), F.col("_shard").alias("_h"), "words", "blocks", "quota")
-    order = Window.partitionBy("source", "_shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
-    placed = dealt.withColumn("_end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    joined = placed.join(per_shard, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_shard") == F.col("_h")), "left")
-
-    def edge(i: Column) -> Column:  # first word of block i
-        return F.floor(i * F.col("words") / F.col("blocks"))
-
-    begin = F.col("_end") - F.col("size")
-    first = F.greatest(F.floor(begin * F.col("blocks") / F.col("words")) - 1, F.lit(0))
-    last = F.least(F.floor(F.col("_end") * F.col("blocks") / F.col("words")) + 1, F.col("blocks") - 1)
-
-    def pick(i: Column) -> Column:
-        # The quota spread evenly over the blocks, from a seeded start.
-        turn = i + F.pmod(F.xxhash64("source", "_shard", F.lit(seed)), F.col("blocks"))
-        turn = F.pmod(turn, F.col("blocks"))
-        times = F.floor((turn + 1) * F.col("quota") / F.col("blocks")) - F.floor(turn * F.col("quota") / F.col("blocks"))
-        return F.struct((F.greatest(edge(i), begin) - begin).alias("start"),
-                        (F.least(edge(i + 1), F.col("_end")) - begin).alias("end"), times.alias("times"))
-
-    picks = F.filter(F.transform(F.sequence(first, last), pick), lambda p: (p["end"] > p["start"]) & (p["times"] > 0))
-    picks = F.when(F.col("size") > 0, picks).otherwise(F.array().cast("array<struct<start:bigint,end:bigint,times:bigint>>"))
+        [(r["source"], int(n), float(t), int(-(-n // shard)) or 1, int(q)) for r, n, t, q in zip(totals, sizes, targets, quotas)],
+        "_mix_source string, source_size long, target double, _mix_shards long, _mix_quota long")
+    dealt = (sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_mix_source")))
+             .withColumn("_mix_shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("_mix_shards"))))
+
+    def runs(group: pd.DataFrame) -> pd.DataFrame:
+        """What each shard of one source takes; a row per shard, not per document.
+
+        Words from ``low`` to ``high`` are taken ``inner`` times, all others ``outer`` times.
+        """
+        words = group["words"].to_numpy()
+        whole, extra = np.divmod(np.minimum(apportion(words, int(group["quota"].iloc[0])) * width, cap * words), words)
+        start = np.array([zlib.crc32(f"{seed}:{s}".encode()) for s in group["shard"]]) % -(-words // width) * width
+        past = start + extra > words  # a run that goes on at the first word
+        return group[["source", "shard"]].assign(
+            low=np.where(past, start + extra - words, start), high=np.where(past, start, start + extra),
+            inner=whole + ~past, outer=whole + past)
+
+    shards = dealt.where("size > 0").groupBy("source", F.col("_mix_shard").alias("shard")).agg(
+        F.sum("size").alias("words"), F.first("_mix_quota").alias("quota"))
+    taken_runs = shards.groupBy("source").applyInPandas(runs, "source string, shard long, low long, high long, inner long, outer long").select(
+        F.struct("*").alias("_mix_run"))
+    order = Window.partitionBy("source", "_mix_shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
+    placed = dealt.withColumn("_mix_end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    run = F.col("_mix_run")
+    joined = placed.join(taken_runs, F.col("source").eqNullSafe(run["source"]) & (F.col("_mix_shard") == run["shard"]), "left")
+    begin, end = F.col("_mix_end") - F.col("size"), F.col("_mix_end")
+
+    def part(low: Column, high: Column, times: Column) -> Column:
+        return F.struct((F.greatest(low, begin) - begin).alias("start"), (F.least(high, end) - begin).alias("end"), times.alias("times"))
+
+    parts = F.array(part(F.lit(0).cast("long"), run["low"], run["outer"]), part(run["low"], run["high"], run["inner"]), part(run["high"], end, run["outer"]))
+    picks = F.when(F.col("size") > 0, F.filter(parts, lambda p: (p["end"] > p["start"]) & (p["times"] > 0))).otherwise(
+        F.array().cast("array<struct<start:bigint,end:bigint,times:bigint>>"))
     taken = F.aggregate("picks", F.lit(0).cast("long"), lambda a, p: a + (p["end"] - p["start"]) * p["times"])
     return joined.withColumn("picks", picks).withColumn("taken", taken).select(*[c for c in docs.columns if c not in added], *added)
 

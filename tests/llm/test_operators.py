@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_near_duplicates
+from corpus_pipeline import drop_near_duplicates, mask_identifiers, mix_sources
 from taskmetrics.llm.licences import find_licences
 from taskmetrics.llm.mixing import apportion, mix, mixed_texts
 from taskmetrics.llm.near_duplicates import linked_in_block, near_duplicate_classes, shingles, signatures, similarity
@@ -175,12 +175,31 @@ def test_mix_takes_its_targets(docs):
     mixed = mix(docs)
     rows = mixed.collect()
     assert all(r["taken"] <= 2 * r["size"] for r in rows) and len(rows) == docs.count()
-    for source in {r["source"] for r in rows}:
+    sources = {r["source"]: r["target"] for r in rows}
+    width = int(min(t for t in sources.values() if t) // 64)
+    quotas = dict.fromkeys(sources, 0)
+    for _ in range(round(sum(sources.values()) / width)):
+        quotas[max(sources, key=lambda s: sources[s] / (2 * quotas[s] + 1))] += 1
+    for source, quota in quotas.items():
         own = [r for r in rows if r["source"] == source]
-        assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 0.02 * own[0]["target"] + 2
+        assert sum(r["taken"] for r in own) == min(quota * width, 2 * own[0]["source_size"])
     assert sum(len(r["text"].split()) for r in mixed_texts(mixed).collect()) == sum(r["taken"] for r in rows)
 
 
+def test_mix_over_many_shards(docs):
+    for r in mix(docs, shard=500).groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect():
+        assert abs(r["taken"] - r["target"]) <= 0.02 * r["target"] + 2
+
+
+def test_other_columns_pass_through_the_stages(spark):
+    names = ["words", "_row", "score", "base", "size", "spans"]
+    rows = [(i, made_up_text(i, 30), "en", f"s{i % 2}", 0, *range(len(names))) for i in range(8)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", "n_chars", *names])
+    for stage in (drop_near_duplicates, mask_identifiers, mix_sources):
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns and {tuple(r[n] for n in names) for r in out.collect()} == {tuple(range(len(names)))}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicate_classes(none).count() == 0 == repeated_spans(none).count()
