@@ -35,9 +35,14 @@ def parse(body: Column) -> Column:
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     array = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_OF_BODY}"]')))
-    alone = ((F.try_variant_get(array, "$[1]", "string") == END_OF_BODY)
-             & F.try_variant_get(array, "$[2]", "variant").isNull())
-    return F.when(alone, F.try_variant_get(array, "$[0]", "variant"))
+
+    def first(value: Column) -> Column:
+        alone = ((F.try_variant_get(value, "$[1]", "string") == END_OF_BODY)
+                 & F.try_variant_get(value, "$[2]", "variant").isNull())
+        return F.when(alone, F.try_variant_get(value, "$[0]", "variant"))
+
+    # The function over a one-element list names the parsed text, so it is parsed once.
+    return F.transform(F.array(array), first)[0]
 
 
 def is_json(body: Column) -> Column:

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from taskmetrics import schemas
 from taskmetrics.functions import json_checks
+from taskmetrics.functions.once import with_computed
 from taskmetrics.functions.sizing import broadcast_if_small
 
 # Ids generated per row before they are exploded; bounds the array built in
@@ -108,31 +109,44 @@ def fetch_by_key(runs: DataFrame, attempts: DataFrame) -> DataFrame:
 OUTCOME_COLUMNS = ["run_id", "request_id", "outcome", "attempts", "last_status", "body", "wait_s"]
 
 
+def _is_final(status: Column) -> Column:
+    """False for responses that are tried again: none at all, redirects, server errors."""
+    return ~(status.isNull() | status.between(300, 399) | status.between(500, 599))
+
+
 def fetch_outcomes(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     """``fetch_with_retry`` plus ``response_body``, the body of the terminal
-    attempt (kept for the quarantine, which needs non-JSON 2xx bodies too)."""
+    attempt (kept for the quarantine, which needs non-JSON 2xx bodies too), and
+    ``payload``, that body parsed if it is one JSON value.
+
+    The status alone says which attempt ends a request, so only the body of that
+    attempt is parsed, once.
+    """
     used = (attempts.join(_run_arguments(runs), "run_id")
             .where(F.col("attempt").between(1, F.col("max_retries"))))
-    cls = attempt_class(F.col("status"), F.col("body"))
-    terminal = cls != F.lit("retry")
     decided = (used.groupBy("run_id", "request_id").agg(
-        F.min_by(F.struct(cls.alias("outcome"), F.col("attempt"), F.col("status"), F.col("body")),
-                 F.when(terminal, F.col("attempt"))).alias("_end"),
+        F.min_by(F.struct("attempt", "status", "body"),
+                 F.when(_is_final(F.col("status")), F.col("attempt"))).alias("_end"),
         F.max(F.when(F.col("attempt") == F.col("max_retries"),
                      F.struct(F.col("status")))).alias("_last")))
     ids = requested_ids(runs)
     ended = F.col("_end.attempt").isNotNull()
     used_attempts = F.when(ended, F.col("_end.attempt")).otherwise(F.col("max_retries"))
-    return (ids.join(decided, ["run_id", "request_id"], "left")
-            .select("run_id", "request_id",
-                    F.when(ended, F.col("_end.outcome")).otherwise(F.lit("exhausted")).alias("outcome"),
+    last = (ids.join(decided, ["run_id", "request_id"], "left")
+            .select("run_id", "request_id", ended.alias("_ended"),
                     used_attempts.cast("int").alias("attempts"),
                     F.when(ended, F.col("_end.status")).otherwise(F.col("_last.status"))
                     .alias("last_status"),
-                    F.when(F.col("_end.outcome") == "success", F.col("_end.body")).alias("body"),
                     (F.col("retry_delay_s") * (F.pow(F.lit(2.0), used_attempts - 1) - 1))
                     .alias("wait_s"),
                     F.col("_end.body").alias("response_body")))
+    succeeded = F.col("last_status").between(200, 299)
+    parsed = with_computed(last, payload=F.when(succeeded, json_checks.parse(F.col("response_body"))))
+    outcome = (F.when(~F.col("_ended"), F.lit("exhausted"))
+               .when(F.col("payload").isNotNull(), F.lit("success")).otherwise(F.lit("gave_up")))
+    return parsed.select("run_id", "request_id", outcome.alias("outcome"), "attempts", "last_status",
+                         F.when(F.col("payload").isNotNull(), F.col("response_body")).alias("body"),
+                         "wait_s", "response_body", "payload")
 
 
 def fetch_with_retry(runs: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -150,25 +164,28 @@ def collection_outcomes(attempts: DataFrame, max_attempts: int = 3,
     A fetch that fails stays as a row.
     """
     in_time = F.col("attempt").between(1, max_attempts)
-    cls = attempt_class(F.col("status"), F.col("body"))
-    response = F.struct(cls.alias("outcome"), "attempt", "status", "body")
     decided = attempts.groupBy("fetch_id").agg(
-        F.min_by(response, F.when(in_time & (cls != F.lit("retry")), F.col("attempt"))).alias("_end"),
+        F.min_by(F.struct("attempt", "status", "body"),
+                 F.when(in_time & _is_final(F.col("status")), F.col("attempt"))).alias("_end"),
         F.max(F.when(F.col("attempt") == max_attempts, F.col("status"))).alias("_last"))
     used = F.coalesce("_end.attempt", F.lit(max_attempts))
-    return decided.select(
-        "fetch_id", F.coalesce("_end.outcome", F.lit("exhausted")).alias("outcome"),
+    is_json = F.col("_end.status").between(200, 299) & json_checks.is_json(F.col("_end.body"))
+    outcome = (F.when(F.col("_end").isNull(), F.lit("exhausted"))
+               .when(is_json, F.lit("success")).otherwise(F.lit("gave_up")))
+    return with_computed(decided, outcome=outcome).select(
+        "fetch_id", "outcome",
         used.cast("int").alias("attempts"),
         F.when(F.col("_end").isNotNull(), F.col("_end.status")).otherwise(F.col("_last")).alias("last_status"),
-        F.when(F.col("_end.outcome") == "success", F.col("_end.body")).alias("body"),
+        F.when(F.col("outcome") == "success", F.col("_end.body")).alias("body"),
         (F.lit(retry_delay_s) * (F.pow(F.lit(2.0), used - 1) - 1)).alias("wait_s"))
 
 
-def _with_variant(df: DataFrame, body: str) -> DataFrame:
-    """Parse ``body`` once into ``_v`` and name its JSON type once in ``_kind``;
-    the checks below read these columns instead of re-parsing the text."""
-    return (df.withColumn("_v", json_checks.parse(F.col(body)))
-            .withColumn("_kind", json_checks.json_type(F.col("_v"))))
+def _payloads(df: DataFrame, body: str) -> DataFrame:
+    """``df`` with ``payload``, its ``body`` parsed, unless it has it already, and
+    ``_kind``, the JSON type of the payload."""
+    if "payload" not in df.columns:
+        df = with_computed(df, payload=json_checks.parse(F.col(body)))
+    return with_computed(df, _kind=json_checks.json_type(F.col("payload")))
 
 
 def _non_empty_object() -> Column:
@@ -178,22 +195,16 @@ def _non_empty_object() -> Column:
 
 def drop_failed_fetches(outcomes: DataFrame) -> DataFrame:
     """Successful fetches whose body is a JSON object with at least one key."""
-    return (_with_variant(outcomes.where(F.col("outcome") == "success"), "body")
+    return (_payloads(outcomes.where(F.col("outcome") == "success"), "body")
             .where(_non_empty_object())
             .select("run_id", "request_id", "body"))
 
 
-def _typed(df: DataFrame) -> DataFrame:
-    """Add ``_types_ok``: every todo field is missing, null or of its type."""
-    return df.withColumn("_types_ok", json_checks.todo_types_ok(F.col("_v")))
-
-
 def parse_todo_payloads(kept: DataFrame) -> DataFrame:
     """Typed todo records from kept bodies; a value of the wrong JSON type
     (a quoted number, a string flag) sends the row to quarantine instead."""
-    typed = _typed(_with_variant(kept, "body"))
-    return (typed.where(F.col("_types_ok"))
-            .select("run_id", "request_id", *json_checks.todo_fields(F.col("_v"))))
+    return (_payloads(kept, "body").where(json_checks.todo_types_ok(F.col("payload")))
+            .select("run_id", "request_id", *json_checks.todo_fields(F.col("payload"))))
 
 
 INTAKE = T.StructType([
@@ -206,6 +217,16 @@ INTAKE = T.StructType([
 ])
 
 
+def _with_reason(outcomes: DataFrame) -> DataFrame:
+    """Add ``reason``: why a response cannot become a raw record, null if it can."""
+    typed = _payloads(outcomes, "response_body")
+    return with_computed(typed, reason=(
+        F.when(F.col("payload").isNull(), F.lit("invalid_json"))
+        .when(~json_checks.is_object_type(F.col("_kind")), F.lit("not_object"))
+        .when(json_checks.is_empty_object_type(F.col("_kind")), F.lit("empty_object"))
+        .when(~json_checks.todo_types_ok(F.col("payload")), F.lit("bad_type"))))
+
+
 def payload_intake(outcomes: DataFrame) -> DataFrame:
     """Every 2xx response of ``fetch_outcomes`` parsed once: either a typed
     record that lands (``landed``, no reason) or a quarantined body with its
@@ -214,20 +235,22 @@ def payload_intake(outcomes: DataFrame) -> DataFrame:
     Its landed rows are ``parse_todo_payloads`` and the others
     ``quarantine_bad_payloads``, from a single parse of each body.
     """
-    typed = _typed(_with_variant(outcomes.where(F.col("last_status").between(200, 299)),
-                                 "response_body"))
-    reason = (F.when(F.col("_v").isNull(), F.lit("invalid_json"))
-              .when(~json_checks.is_object_type(F.col("_kind")), F.lit("not_object"))
-              .when(json_checks.is_empty_object_type(F.col("_kind")), F.lit("empty_object"))
-              .when(~F.col("_types_ok"), F.lit("bad_type")))
-    fields = json_checks.todo_fields(F.col("_v"))
-    return (typed.withColumn("reason", reason)
+    fields = json_checks.todo_fields(F.col("payload"))
+    return (_with_reason(outcomes.where(F.col("last_status").between(200, 299)))
             .select("run_id", "request_id", F.col("reason").isNull().alias("landed"), "reason",
                     F.col("response_body").alias("body"),
                     *[F.when(F.col("reason").isNull(), f).alias(name)
                       for f, name in zip(fields, [x.name for x in schemas.TODO_RECORD.fields])]))
 
 
+def final_outcomes(outcomes: DataFrame) -> DataFrame:
+    """``(run_id, request_id, outcome)`` after the payload checks: a success that
+    gives no record is 'quarantined', one that does is 'landed'."""
+    outcome = (F.when(F.col("outcome") != "success", F.col("outcome"))
+               .when(F.col("reason").isNull(), F.lit("landed")).otherwise(F.lit("quarantined")))
+    return _with_reason(outcomes).select("run_id", "request_id", outcome.alias("outcome"))
+
+
 def landed_records(intake: DataFrame) -> DataFrame:
     return intake.where(F.col("landed")).select(
         "run_id", "request_id", *[f.name for f in schemas.TODO_RECORD.fields])

@@ -211,12 +211,18 @@ def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetches that may land: successes with a non-empty JSON object."""
-    return fetch.drop_failed_fetches(fetch_with_retry(spark, data_dir))
+    return fetch.drop_failed_fetches(_outcomes(spark, data_dir)[1])
 
 
 def parse_todo_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed todo records parsed from the kept bodies."""
-    return fetch.parse_todo_payloads(drop_failed_fetches(spark, data_dir))
+    return _landed(spark, data_dir)[1]
+
+
+def _landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The pending runs and the typed records they land."""
+    runs, outcomes = _outcomes(spark, data_dir)
+    return runs, fetch.landed_records(fetch.payload_intake(outcomes))
 
 
 def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,23 +237,20 @@ def attempts_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw todo layer after merging the pending runs' records into it."""
-    runs, outcomes = _outcomes(spark, data_dir)
-    parsed = fetch.parse_todo_payloads(fetch.drop_failed_fetches(outcomes))
+    runs, parsed = _landed(spark, data_dir)
     return upsert.raw_upsert_by_key(raw_layer_current(spark, data_dir), parsed, runs)
 
 
 def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetched record classified as inserted, updated or unchanged."""
-    return upsert.upsert_changes(raw_upsert_by_key(spark, data_dir),
-                                 raw_layer_current(spark, data_dir))
+    runs, parsed = _landed(spark, data_dir)
+    return upsert.upsert_changes(raw_layer_current(spark, data_dir), parsed, runs)
 
 
 def refetch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested ids still without a raw record after the ingest."""
     runs, outcomes = _outcomes(spark, data_dir)
-    parsed = fetch.parse_todo_payloads(fetch.drop_failed_fetches(outcomes))
-    upserted = upsert.raw_upsert_by_key(raw_layer_current(spark, data_dir), parsed, runs)
-    return upsert.refetch_candidates(outcomes, parsed, upserted, runs)
+    return upsert.refetch_candidates(fetch.final_outcomes(outcomes), _layer(spark, data_dir, []), runs)
 
 
 def completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
