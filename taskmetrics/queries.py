@@ -62,6 +62,11 @@ def raw_snapshot_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_users.raw_snapshot_replace(tables.user_snapshots(spark, data_dir))
 
 
+def users_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users added, removed and changed by each snapshot against the one before."""
+    return raw_users.users_snapshot_changes(tables.user_snapshots(spark, data_dir))
+
+
 def duplicate_user_keys_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated user ids per snapshot, with copies and distinct versions."""
     return raw_users.duplicate_user_keys_by_snapshot(tables.user_snapshots(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,15 +53,27 @@ def collection_elements(outcomes: DataFrame) -> DataFrame:
                          F.coalesce(is_user & _fits(F.col("element"), schemas.USER_RECORD), F.lit(False)).alias("fits"))
 
 
+def _append_new(rows: DataFrame, path: str) -> None:
+    """Append the rows of fetches that ``path`` does not hold yet."""
+    try:
+        held = rows.sparkSession.read.schema("fetch_id long").parquet(path).distinct()
+        rows = rows.join(held, "fetch_id", "left_anti").select(rows.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    rows.write.mode("append").parquet(path)
+
+
 def land_users_collections(outcomes: DataFrame, root: str) -> DataFrame:
     """Write the users of every fetched collection to ``<root>/users`` and the
     malformed elements, as JSON text, to ``<root>/quarantine``; returns the users.
 
-    Both are appended to, so a failed or empty fetch leaves earlier users in place.
+    Both are appended to, so a failed or empty fetch leaves earlier users in place,
+    and a fetch that has landed before is not landed again.
     """
     elements = collection_elements(outcomes).checkpoint()
     users = elements.where("fits").select("fetch_id", "position", *_typed(F.col("element"), schemas.USER_RECORD))
-    users.write.mode("append").parquet(f"{root}/users")
-    elements.where("NOT fits").select("fetch_id", "position", F.to_json("element").alias("element")).write.mode(
-        "append").parquet(f"{root}/quarantine")
+    _append_new(users, f"{root}/users")
+    _append_new(elements.where("NOT fits").select("fetch_id", "position", F.to_json("element").alias("element")),
+                f"{root}/quarantine")
     return outcomes.sparkSession.read.schema(users.schema).parquet(f"{root}/users")

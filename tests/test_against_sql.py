@@ -43,6 +43,7 @@ CASES = {
     "top_city": (q.top_city, reports.TOP_CITY_SQL),
     "summary_report": (q.summary_report, reports.SUMMARY_REPORT_SQL),
     "drop_null_group_keys": (q.drop_null_group_keys, reports.DROP_NULL_GROUP_KEYS_SQL),
+    "users_snapshot_changes": (q.users_snapshot_changes, raw_users.USERS_SNAPSHOT_CHANGES_SQL),
     "validate_run_arguments": (q.validate_run_arguments, fetch.VALIDATE_RUN_ARGUMENTS_SQL),
     "fetch_by_key": (q.fetch_by_key, fetch.FETCH_BY_KEY_SQL),
     "fetch_with_retry": (q.fetch_with_retry, fetch.FETCH_WITH_RETRY_SQL),

@@ -22,3 +22,6 @@ def test_malformed_elements_are_set_aside(spark, out_dir):
         (6, 1, 2, None, False, None)]
     aside = spark.read.parquet(f"{out_dir}/quarantine")
     assert [r[0] for r in tuples(aside.select("position"), "position")] == [2, 3, 4, 5, 8, 9]
+    again = land_users_collections(outcomes.union(spark.createDataFrame([(9, "success", '[{"id": 9}, 5]')], outcomes.schema)), out_dir)
+    assert [r[0] for r in tuples(again.select("fetch_id"), "fetch_id")] == [1, 1, 1, 6, 9]
+    assert [r[0] for r in tuples(spark.read.parquet(f"{out_dir}/quarantine").select("fetch_id"), "fetch_id")] == [1] * 6 + [9]
