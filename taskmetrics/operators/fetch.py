@@ -52,10 +52,11 @@ def validate_run_arguments(runs: DataFrame, landings: DataFrame) -> DataFrame:
                     F.col("_landed").isNull().alias("pending")))
 
 
-def valid_pending_runs(runs: DataFrame, landings: DataFrame) -> DataFrame:
-    """The runs an ingest executes (its full argument rows)."""
-    status = validate_run_arguments(runs, landings).where("valid AND pending").select("run_id")
-    return runs.join(status, "run_id", "left_semi")
+def valid_pending_runs(runs: DataFrame, landings: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+    """The runs an ingest executes (its full argument rows). A caller that has
+    checked the runs already passes the result, which saves reading the landings."""
+    status = validate_run_arguments(runs, landings) if checked is None else checked
+    return runs.join(status.where("valid AND pending").select("run_id"), "run_id", "left_semi")
 
 
 def requested_ids(runs: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def merge_todos_users(todos: DataFrame, users: DataFrame, validate: bool = True)
 def join_owners(todos: DataFrame, users: DataFrame, users_empty: bool) -> DataFrame:
     """The left join itself, for callers that already checked the users."""
     right = users.select(F.col("user_id").alias("_owner_id"), *schemas.USER_COLUMNS)
-    todo_columns = [f.name for f in schemas.TODOS_CLEANED.fields]
+    todo_columns = [f.name for f in schemas.TODOS_CLEANED.fields if f.name in todos.columns]
     merged = (todos.join(right, todos["user_id"].eqNullSafe(right["_owner_id"]), "left")
               .select(*[todos[c] for c in todo_columns], *schemas.USER_COLUMNS))
     return _empty_like(merged) if users_empty else merged

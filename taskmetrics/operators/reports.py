@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taskmetrics.functions.ordering import ranked
+from taskmetrics.functions.ordering import ranked, ranked_within
 from taskmetrics.functions.rounding import (GROUPED_RATE_SQL, OVERALL_RATE_SQL,
                                             grouped_rate, overall_rate)
 from taskmetrics.operators.join import MERGE_TODOS_USERS_SQL, check_many_to_one
@@ -113,6 +113,41 @@ def ranked_report(name: str, rollup: DataFrame) -> tuple[DataFrame, int]:
     return ranked(rows, order)
 
 
+RANKED_REPORTS = ["todo_count_by_user", "todo_count_by_city", "completion_rate_by_user",
+                  "completion_rate_by_company", "final_user_summary"]
+
+
+def ranked_reports(rollup: DataFrame) -> dict[str, tuple[DataFrame, int]]:
+    """All ranked reports with their row counts, from one aggregation over the
+    different groupings and one sort, whose first key is the report.
+
+    Reports of counts sort by the count, those of rates by rate, then completed
+    todos; the grouping keys break ties in all of them.
+    """
+    groupings = {tuple(REPORT_KEYS[name]) for name in RANKED_REPORTS}
+    grouped = rollup.groupingSets(sorted(groupings), *OWNER_KEYS).agg(
+        F.sum("total_todos").alias("total_todos"), F.sum("completed_todos").alias("completed_todos"),
+        F.grouping_id().alias("left_out"))
+    places = []
+    for place, name in enumerate(RANKED_REPORTS):
+        keys = REPORT_KEYS[name]
+        left_out = sum(1 << i for i, key in enumerate(reversed(OWNER_KEYS)) if key not in keys)
+        places.append(F.when((F.col("left_out") == left_out) & _all_present(keys), F.lit(place)))
+    is_count = F.col("report").isin([i for i, name in enumerate(RANKED_REPORTS) if name.startswith("todo_count")])
+    rate = grouped_rate(F.col("completed_todos"), F.col("total_todos"))
+    rows = (grouped.withColumn("report", F.explode(F.array_compact(F.array(*places)))).drop("left_out")
+            .withColumn("completion_rate", F.when(~is_count, rate)))
+    measure = F.when(is_count, F.col("total_todos")).otherwise(F.col("completed_todos"))
+    placed, totals = ranked_within(rows, "report", [
+        F.col("completion_rate").desc_nulls_last(), measure.desc(), *[F.col(k).asc() for k in OWNER_KEYS]])
+    found = {}
+    for place, name in enumerate(RANKED_REPORTS):
+        measures = ([F.col("total_todos").alias("todo_count")] if name.startswith("todo_count")
+                    else ["total_todos", "completed_todos", "completion_rate"])
+        found[name] = placed.where(F.col("report") == place).select("position", *REPORT_KEYS[name], *measures), totals.get(place, 0)
+    return found
+
+
 def todo_count_by_user(rollup: DataFrame) -> DataFrame:
     return ranked_report("todo_count_by_user", rollup)[0]
 

@@ -164,7 +164,8 @@ def global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_global_totals(merge_todos_users(spark, data_dir))
+    merged = join.merge_todos_users(_owner_todos(spark, data_dir), clean_users(spark, data_dir))  # no titles
+    return reports.approx_global_totals(merged)
 
 
 def top_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,16 +321,15 @@ def clean_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five reports and the summary; status per output."""
-    merged = merge_todos_users(spark, data_dir)
     rollup = todo_rollup_by_owner(spark, data_dir)  # counts only; no title is shuffled
-    return pipelines.build_reports(spark, merged, scratch_dir(spark, "reports"), rollup).status
+    return pipelines.build_reports(spark, None, scratch_dir(spark, "reports"), rollup).status
 
 
 def report_files_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five report files, record by record, as a reader of the files sees them."""
     root = scratch_dir(spark, "report-files")
     rollup = todo_rollup_by_owner(spark, data_dir)
-    pipelines.build_reports(spark, merge_todos_users(spark, data_dir), root, rollup, positions=False)
+    pipelines.build_reports(spark, None, root, rollup, positions=False)
     return pipelines.report_records(spark, root)
 
 
