@@ -1,19 +1,16 @@
 """Incremental refresh of the per-user completion report after an ingest.
 
-Per-owner counts (merged rows, non-null todo ids, done flags) are kept as a
-table split into hash buckets of the owner id. An ingest changes only the
-records it fetched; each changed record removes its old contribution from its
-old owner and adds its new one to its new owner (a record can move between
-owners). The signed deltas are summed per owner, and only the buckets holding
-a touched owner are rewritten, each into a new version folder recorded in a
-bucket manifest; untouched buckets keep their files. The report is then the
-counts joined to the users, with rates and positions computed afresh.
+Per-owner counts (merged rows, non-null todo ids, done flags) are kept as signed
+changes, one folder per ingest. The first holds the counts of the layer it began
+with. A later ingest changes only the records it fetched; each changed record
+removes its old contribution from its old owner and adds its new one to its new
+owner (a record can move between owners). So an ingest writes one row for each
+owner whose todos changed and leaves all others alone. The report is the sum of
+the changes joined to the users, with rates and positions computed afresh.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,9 +18,6 @@ from pyspark.sql import types as T
 from taskmetrics.functions.ordering import with_position
 from taskmetrics.functions.rounding import grouped_rate
 from taskmetrics.operators.join import check_many_to_one
-from taskmetrics.sources.markers import read_markers, write_marker
-
-BUCKETS = 64
 
 MEASURES = ["rows", "total_todos", "completed_todos"]
 
@@ -35,11 +29,6 @@ COUNTS = T.StructType([
 ])
 
 
-
-def owner_bucket(user_id: Column, buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(user_id), F.lit(buckets)).cast("int")
-
-
 def _contribution(user: Column, todo_id: Column, completed: Column, sign: int) -> list[Column]:
     return [user.alias("user_id"),
             F.lit(sign).cast("long").alias("rows"),
@@ -75,71 +64,20 @@ def record_deltas(old_layer: DataFrame, fetched: DataFrame) -> DataFrame:
     removed = changed.where(F.col("_had").isNotNull()).select(
         *_contribution(F.col("_old_user"), F.col("_old_id"), F.col("_old_done"), -1))
     return (added.unionByName(removed).groupBy("user_id")
-            .agg(*[F.sum(m).alias(m) for m in MEASURES]))
-
-
-class OwnerCountsStore:
-    """Bucketed per-owner counts with a manifest naming each bucket's version."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.root}/_manifest"
-
-    def _current(self) -> list[tuple[int, int, bool]]:
-        """(bucket, version, empty) of each bucket's latest version; one
-        manifest marker per written version, bounded by the bucket count each."""
-        latest: dict[int, tuple[int, bool]] = {}
-        for marker in read_markers(self.manifest_path):
-            for bucket, empty in marker["buckets"]:
-                if bucket not in latest or marker["version"] > latest[bucket][0]:
-                    latest[bucket] = (marker["version"], empty)
-        return sorted((b, v, e) for b, (v, e) in latest.items())
-
-    def _path(self, version: int) -> str:
-        return f"{self.root}/v={version:06d}"
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        wanted = None if buckets is None else set(buckets)
-        paths = [f"{self._path(v)}/bucket={b}" for b, v, empty in self._current()
-                 if not empty and (wanted is None or b in wanted)]
-        if not paths:
-            return self.spark.createDataFrame([], COUNTS)
-        return self.spark.read.schema(COUNTS).parquet(*paths)
-
-    def write(self, counts: DataFrame, buckets: list[int]) -> int:
-        """Write ``counts`` (owners of ``buckets`` only) as those buckets' new version."""
-        version = 1 + max((v for _, v, _ in self._current()), default=-1)
-        keyed = counts.select(owner_bucket(F.col("user_id"), self.buckets).alias("bucket"), *COUNTS.names)
-        staged = keyed.checkpoint(eager=True)
-        filled = {r["bucket"] for r in staged.select("bucket").distinct().collect()}
-        (staged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-         .parquet(self._path(version)))
-        written = [[b, b not in filled] for b in sorted(set(buckets) | filled)]
-        write_marker(self.manifest_path, f"{version:06d}",
-                     {"version": version, "buckets": written,
-                      "written_at": dt.datetime.now(dt.timezone.utc).isoformat()})
-        return version
-
-    def initialize(self, counts: DataFrame) -> int:
-        return self.write(counts, list(range(self.buckets)))
-
-    def apply(self, deltas: DataFrame) -> list[int]:
-        """Add ``deltas`` to the stored counts, rewriting only touched buckets."""
-        keyed = deltas.select(owner_bucket(F.col("user_id"), self.buckets).alias("bucket"), "*")
-        touched = sorted(r["bucket"] for r in keyed.select("bucket").distinct().collect())
-        if not touched:
-            return []
-        current = self.read(touched)
-        merged = (current.unionByName(keyed.drop("bucket")).groupBy("user_id")
-                  .agg(*[F.sum(m).alias(m) for m in MEASURES])
-                  .where(F.col("rows") > 0))
-        self.write(merged, touched)
-        return touched
+            .agg(*[F.sum(m).alias(m) for m in MEASURES])
+            .where(" OR ".join(f"{m} != 0" for m in MEASURES)))
+
+
+def write_changes(changes: DataFrame, root: str, ingest: int) -> None:
+    """Store the count changes of one ingest below ``root``; running it again
+    replaces them, so nothing counts twice."""
+    changes.write.mode("overwrite").parquet(f"{root}/ingest={ingest}")
+
+
+def read_owner_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The current counts of every owner that has todos: all changes, summed."""
+    return (spark.read.schema(COUNTS).parquet(root).groupBy("user_id")
+            .agg(*[F.sum(m).alias(m) for m in MEASURES]).where(F.col("rows") > 0))
 
 
 def completion_rate_report(counts: DataFrame, users: DataFrame) -> DataFrame:

@@ -392,17 +392,16 @@ def land_users_collections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-user completion report refreshed after an ingest by rewriting only
+    """Per-user completion report refreshed after an ingest from the counts of
     the owners whose records changed."""
     root = scratch_dir(spark, "incremental")
     result = _ingest(spark, data_dir, root)
-    store_root = f"{root}/owner_counts"
-    counts = incremental.OwnerCountsStore(spark, store_root)
-    layers = ingest_plan.todo_layer_store(spark, root)
-    counts.initialize(incremental.owner_counts_of_layer(layers.read(result.version - 1)))
+    before = ingest_plan.todo_layer_store(spark, root).read(result.version - 1)
+    counts = f"{root}/owner_counts"
+    incremental.write_changes(incremental.owner_counts_of_layer(before), counts, 0)
     fetched = result.layer.where(F.col("from_fetch"))
-    counts.apply(incremental.record_deltas(layers.read(result.version - 1), fetched))
-    return incremental.completion_rate_report(counts.read(), clean_users(spark, data_dir))
+    incremental.write_changes(incremental.record_deltas(before, fetched), counts, result.version)
+    return incremental.completion_rate_report(incremental.read_owner_counts(spark, counts), clean_users(spark, data_dir))
 
 
 def fetch_collection(spark: SparkSession, data_dir: str) -> DataFrame:
