@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from taskmetrics.functions.ordering import with_position
 from taskmetrics.functions.rounding import grouped_rate
+from taskmetrics.operators import reports
 from taskmetrics.operators.join import check_many_to_one
 
 MEASURES = ["rows", "total_todos", "completed_todos"]
@@ -94,14 +95,20 @@ def completion_rate_report(counts: DataFrame, users: DataFrame) -> DataFrame:
     return with_position(rows, order)
 
 
-def _refreshed_report_sql() -> str:
+def global_totals(counts: DataFrame, users: DataFrame) -> DataFrame:
+    """``reports.global_totals`` from per-owner counts and cleaned users. An owner who
+    lost the last todo has no counts left, so distinct users stay exact, which
+    merged sketches or bitmaps of earlier ingests could not ensure."""
+    return reports.global_totals(reports.rollup_from_counts(counts, users))
+
+
+def _refreshed_merge_sql() -> str:
     from taskmetrics.operators.clean import CLEAN_USERS_SQL, clean_todos_sql
     from taskmetrics.operators.join import merge_sql
-    from taskmetrics.operators.reports import completion_rate_by_user_sql
     from taskmetrics.operators.upsert import RAW_UPSERT_BY_KEY_SQL
-    return completion_rate_by_user_sql(
-        merge_sql(clean_todos_sql(RAW_UPSERT_BY_KEY_SQL), CLEAN_USERS_SQL))
+    return merge_sql(clean_todos_sql(RAW_UPSERT_BY_KEY_SQL), CLEAN_USERS_SQL)
 
 
-# DuckDB cross-check: the report recomputed from scratch on the new layer.
-INCREMENTAL_REPORT_REFRESH_SQL = _refreshed_report_sql()
+# DuckDB cross-checks: the reports recomputed from scratch on the new layer.
+INCREMENTAL_REPORT_REFRESH_SQL = reports.completion_rate_by_user_sql(_refreshed_merge_sql())
+INCREMENTAL_GLOBAL_TOTALS_SQL = reports.global_totals_sql(_refreshed_merge_sql())

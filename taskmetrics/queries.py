@@ -391,9 +391,8 @@ def land_users_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_collections.land_users_collections(fetch_collection_with_retry(spark, data_dir), root)
 
 
-def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-user completion report refreshed after an ingest from the counts of
-    the owners whose records changed."""
+def _owner_counts_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per owner: those stored before the pending runs plus what these changed."""
     root = scratch_dir(spark, "incremental")
     result = _ingest(spark, data_dir, root)
     before = ingest_plan.todo_layer_store(spark, root).read(result.version - 1)
@@ -401,7 +400,19 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.write_changes(incremental.owner_counts_of_layer(before), counts, 0)
     fetched = result.layer.where(F.col("from_fetch"))
     incremental.write_changes(incremental.record_deltas(before, fetched), counts, result.version)
-    return incremental.completion_rate_report(incremental.read_owner_counts(spark, counts), clean_users(spark, data_dir))
+    return incremental.read_owner_counts(spark, counts)
+
+
+def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user completion report refreshed after an ingest from the counts of
+    the owners whose records changed."""
+    return incremental.completion_rate_report(_owner_counts_after_ingest(spark, data_dir), clean_users(spark, data_dir))
+
+
+def incremental_global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact totals after an ingest, distinct users, cities and companies included,
+    from the stored counts per owner; no earlier todo is read again."""
+    return incremental.global_totals(_owner_counts_after_ingest(spark, data_dir), clean_users(spark, data_dir))
 
 
 def fetch_collection(spark: SparkSession, data_dir: str) -> DataFrame:

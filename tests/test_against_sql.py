@@ -5,6 +5,7 @@ import collections
 import os
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from taskmetrics import queries as q
@@ -68,6 +69,7 @@ CASES = {
                                     history.COMPLETION_TREND_BY_COMPANY_SQL),
     "incremental_report_refresh": (q.incremental_report_refresh,
                                    incremental.INCREMENTAL_REPORT_REFRESH_SQL),
+    "incremental_global_totals": (q.incremental_global_totals, incremental.INCREMENTAL_GLOBAL_TOTALS_SQL),
     "fetch_collection": (q.fetch_collection, q.FETCH_COLLECTION_SQL),
     "ingest_raw_data": (q.ingest_raw_data, q.INGEST_RAW_DATA_SQL),
     "landing_summary_by_run": (q.landing_summary_by_run, raw_todos.LANDING_SUMMARY_BY_RUN_SQL),
@@ -123,6 +125,27 @@ def test_odd_rows(spark, data_root, name):
     _check(spark, odd, name, fn, sql)
 
 
+@pytest.fixture(scope="module")
+def odd_with_unique_users(data_root, tmp_path_factory):
+    """The odd tables with the first row of each user in each snapshot, so that joins run."""
+    odd, copy = os.path.join(data_root, "odd"), tmp_path_factory.mktemp("odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no copy of the tables with nulls and repeated keys next to the scales")
+    for t in TABLES:
+        rows = pq.read_table(f"{odd}/{t}.parquet")
+        if t == "user_records":
+            keys = list(zip(rows["snapshot_id"].to_pylist(), rows["id"].to_pylist()))
+            rows = rows.take(sorted({k: i for i, k in reversed(list(enumerate(keys)))}.values()))
+        pq.write_table(rows, copy / f"{t}.parquet")
+    return str(copy)
+
+
+@pytest.mark.parametrize("name", sorted(n for n, (_, sql) in CASES.items() if "LEFT JOIN (" in sql))
+def test_joins_of_odd_rows(spark, odd_with_unique_users, name):
+    assert not _duck(odd_with_unique_users).sql(join.VALIDATE_MANY_TO_ONE_SQL).fetchall()
+    _check(spark, odd_with_unique_users, name, *CASES[name])
+
+
 @pytest.mark.parametrize("name", sorted(GRID_CASES))
 def test_rounding_grids(spark, data_root, name):
     fn, sql = GRID_CASES[name]
