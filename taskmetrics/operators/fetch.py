@@ -81,15 +81,6 @@ def _run_arguments(runs: DataFrame) -> DataFrame:
     return broadcast_if_small(runs.select("run_id", "max_retries", "retry_delay_s"))
 
 
-def attempt_class(status: Column, body: Column) -> Column:
-    """'success', 'gave_up' or 'retry' for one attempt's response."""
-    return (F.when(status.between(200, 299) & json_checks.is_json(body), F.lit("success"))
-            .when(status.between(400, 499), F.lit("gave_up"))
-            .when(status.isNull() | status.between(300, 399) | status.between(500, 599),
-                  F.lit("retry"))
-            .otherwise(F.lit("gave_up")))
-
-
 def fetch_by_key(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     """The first response of every requested id (no retries); 'no_response'
     when the first attempt got nothing. ``runs`` are the runs to execute."""
@@ -125,22 +116,26 @@ def fetch_outcomes(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     """
     used = (attempts.join(_run_arguments(runs), "run_id")
             .where(F.col("attempt").between(1, F.col("max_retries"))))
-    decided = (used.groupBy("run_id", "request_id").agg(
-        F.min_by(F.struct("attempt", "status", "body"),
-                 F.when(_is_final(F.col("status")), F.col("attempt"))).alias("_end"),
-        F.max(F.when(F.col("attempt") == F.col("max_retries"),
-                     F.struct(F.col("status")))).alias("_last")))
-    ids = requested_ids(runs)
+    decided = used.groupBy("run_id", "request_id").agg(*ending_attempts())
+    return outcomes_of_endings(requested_ids(runs).join(decided, ["run_id", "request_id"], "left"))
+
+
+def ending_attempts() -> list[Column]:
+    """Aggregates over the attempts of one request: ``_end``, the first that is not
+    tried again, and ``_last``, the one after which the policy gives up."""
+    return [F.min_by(F.struct("attempt", "status", "body"), F.when(_is_final(F.col("status")), F.col("attempt"))).alias("_end"),
+            F.max(F.when(F.col("attempt") == F.col("max_retries"), F.struct(F.col("status")))).alias("_last")]
+
+
+def outcomes_of_endings(requests: DataFrame) -> DataFrame:
+    """Outcomes of requests that have their run's arguments and ``ending_attempts``."""
     ended = F.col("_end.attempt").isNotNull()
     used_attempts = F.when(ended, F.col("_end.attempt")).otherwise(F.col("max_retries"))
-    last = (ids.join(decided, ["run_id", "request_id"], "left")
-            .select("run_id", "request_id", ended.alias("_ended"),
-                    used_attempts.cast("int").alias("attempts"),
-                    F.when(ended, F.col("_end.status")).otherwise(F.col("_last.status"))
-                    .alias("last_status"),
-                    (F.col("retry_delay_s") * (F.pow(F.lit(2.0), used_attempts - 1) - 1))
-                    .alias("wait_s"),
-                    F.col("_end.body").alias("response_body")))
+    last = requests.select("run_id", "request_id", ended.alias("_ended"),
+                           used_attempts.cast("int").alias("attempts"),
+                           F.when(ended, F.col("_end.status")).otherwise(F.col("_last.status")).alias("last_status"),
+                           (F.col("retry_delay_s") * (F.pow(F.lit(2.0), used_attempts - 1) - 1)).alias("wait_s"),
+                           F.col("_end.body").alias("response_body"))
     succeeded = F.col("last_status").between(200, 299)
     parsed = with_computed(last, payload=F.when(succeeded, json_checks.parse(F.col("response_body"))))
     outcome = (F.when(~F.col("_ended"), F.lit("exhausted"))
