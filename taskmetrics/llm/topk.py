@@ -60,6 +60,11 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
 
 
+def stacked(vectors: pd.Series, width: int) -> np.ndarray:
+    """Vectors as rows of one array, shorter ones followed by zeros."""
+    return np.stack([v if len(v) == width else np.pad(v, (0, width - len(v))) for v in vectors])
+
+
 def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
                  block: int = 8192, query_block: int = 2048) -> DataFrame:
     """The k highest inner products of each query with all other rows.
@@ -69,6 +74,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     candidate (rows of the same id are left out); ties go to the smaller
     ``vec_id``. Vectors that are null, or hold null or non-finite components,
     take no part; fewer candidates give fewer rows, an empty table none.
+    Components that a shorter vector lacks count as zero. A query that is there
+    twice is asked once; a candidate that is there twice is found twice.
 
     Rows and queries are dealt into blocks of bounded size, and each task
     scores one block of queries against one block of rows.
@@ -80,16 +87,18 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     own = F.pmod(F.xxhash64("vec_id"), F.lit(parts))
     own_query = F.pmod(F.xxhash64("vec_id", F.lit("query")), F.lit(query_parts))
     candidates = whole.select("vec_id", "v", own.alias("part"), F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1))).alias("query_part"))
-    asked = whole.where("is_query").select("vec_id", "v", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), own_query.alias("query_part"))
+    asked = whole.where("is_query").dropDuplicates(["vec_id", "v"]).select("vec_id", "v", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), own_query.alias("query_part"))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(left) and len(right):
             ids = left["vec_id"].to_numpy()
-            index, asked_ids = ImpactIndex(np.stack(left["v"])), right["vec_id"].to_numpy()
+            width = max(left["v"].map(len).max(), right["v"].map(len).max())
+            index, asked_ids = ImpactIndex(stacked(left["v"], width)), right["vec_id"].to_numpy()
+            own = left["vec_id"].value_counts().reindex(asked_ids, fill_value=0).to_numpy()
             for first in range(0, len(right), 256):
-                batch = np.stack(right["v"][first:first + 256])
-                for q, members, scores in index.search(batch, k + 1):
+                batch = stacked(right["v"][first:first + 256], width)
+                for q, members, scores in index.search(batch, k + int(own[first:first + 256].max())):
                     query = asked_ids[first + q]
                     other = ids[members] != query
                     members, scores = ids[members][other], scores[other]
