@@ -17,3 +17,16 @@ def test_repeated_rows_and_vectors_of_different_lengths(spark):
         best = sorted((-int(q @ v), i) for i, v in whole if i != query)[:5]
         expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_scores_beyond_the_whole_numbers_of_a_double(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, (rng.normal(size=16) * 1e6).tolist()) for i in range(80)]
+    found = top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0, block=30)
+    whole = {i: [int(np.floor(256 * x)) for x in v] for i, v in rows}
+    expected = []
+    for query in range(0, 80, 10):
+        best = sorted((-sum(a * b for a, b in zip(whole[query], v)), i) for i, v in whole.items() if i != query)[:5]
+        expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert max(score for *_, score in expected) > 2 ** 53
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
