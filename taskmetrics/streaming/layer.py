@@ -10,9 +10,9 @@ Two streaming jobs read the same landing files:
   after a failure, so the output is idempotent. The layer is the latest row
   per requested id over those folders (``read_layer``).
 * ``start_owner_delta_stream`` tracks the current record of every requested
-  id with ``applyInPandasWithState``. When a newer landing replaces it, the
-  job emits a retraction of the old record's counts from its old owner and an
-  insertion of the new record's counts into its new owner. Summing the
+  id by the same aggregation, with only the columns that count. Each
+  micro-batch retracts the counts of the records it replaces from their old
+  owners and adds those of the new ones, summed per owner. Summing the
   deltas per owner gives exact per-owner counts at any point, and a done
   flag flipped by a refetch moves between counts instead of counting twice.
 
@@ -25,13 +25,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from taskmetrics import schemas
 from taskmetrics.operators import clean, reports
@@ -92,63 +89,44 @@ DELTAS = T.StructType([
     T.StructField("completed_todos", T.LongType()),
 ])
 
-# Current record of one requested id: its order key and what it counts.
-RECORD_STATE = T.StructType([
-    T.StructField("landed_us", T.LongType()),
-    T.StructField("landing_id", T.LongType()),
-    T.StructField("user_id", T.LongType()),
-    T.StructField("has_id", T.BooleanType()),
-    T.StructField("done", T.BooleanType()),
-])
+# Current record of a requested id: its order key and what it counts.
+RECORDS = "requested_id long, landed_at timestamp, landing_id long, user_id long, has_id boolean, done boolean"
+
 
+def _contributions(records: DataFrame, sign: int) -> DataFrame:
+    return records.select("user_id", F.lit(sign).cast("long").alias("rows"),
+                          (F.col("has_id").cast("long") * sign).alias("total_todos"),
+                          (F.col("done").cast("long") * sign).alias("completed_todos"))
 
-def _value(v):
-    return None if pd.isna(v) else v
-
-
-def _contribution(user_id, has_id: bool, done: bool, sign: int) -> dict:
-    return {"user_id": user_id, "rows": sign, "total_todos": sign * int(bool(has_id)),
-            "completed_todos": sign * int(bool(done))}
-
-
-def track_current_record(key, batches, state: GroupState):
-    """applyInPandasWithState function: emit owner deltas when a requested
-    id's current record is replaced by a newer landing."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        # Newest landing of this batch: last of (landed time, landing id).
-        i = int(np.lexsort((pdf["landing_id"].to_numpy(), pdf["landed_us"].to_numpy()))[-1])
-        candidate = (int(pdf["landed_us"].iat[i]), int(pdf["landing_id"].iat[i]))
-        if best is None or candidate > best[0]:
-            user = _value(pdf["userId"].iat[i])
-            best = (candidate, None if user is None else int(user),
-                    not pd.isna(pdf["id"].iat[i]), bool(_value(pdf["completed"].iat[i]) or False))
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1]) >= best[0]:
-        return
-    rows = []
-    if old is not None:
-        rows.append(_contribution(old[2], old[3], old[4], -1))
-    rows.append(_contribution(best[1], best[2], best[3], 1))
-    state.update((best[0][0], best[0][1], best[1], best[2], best[3]))
-    yield pd.DataFrame(rows, columns=DELTAS.names).astype(
-        {"rows": "int64", "total_todos": "int64", "completed_todos": "int64"})
+
+def _write_owner_deltas(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """Store a batch's current records, then what they change per owner against the
+    records of earlier batches. A batch that is replayed writes the same again."""
+    records = f"{out_dir}/_records"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, folder = batch.sparkSession, f"{records}/{BATCH_COLUMN}={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        current = spark.read.schema(RECORDS).parquet(folder)
+        earlier = spark.read.schema(f"{RECORDS}, {BATCH_COLUMN} long").parquet(records).where(F.col(BATCH_COLUMN) < batch_id)
+        replaced = latest_per_key(earlier.join(current.select("requested_id"), "requested_id", "left_semi"),
+                                  "requested_id", ["landed_at", "landing_id"], current.columns)
+        counts = [F.sum(c).alias(c) for c in DELTAS.names[1:]]
+        (_contributions(current, 1).union(_contributions(replaced, -1)).groupBy("user_id").agg(*counts)
+         .write.mode("overwrite").parquet(f"{out_dir}/{BATCH_COLUMN}={batch_id}"))
+    return write
 
 
 def start_owner_delta_stream(landings: DataFrame, out_dir: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Start the job emitting per-owner count deltas of record replacements."""
-    real = (landings.where(is_record_file(F.col("file_name"), F.col("requested_id")))
-            .select("requested_id", F.unix_micros("landed_at").alias("landed_us"),
-                    "landing_id", "userId", "id", "completed"))
-    deltas = real.groupBy("requested_id").applyInPandasWithState(
-        track_current_record, DELTAS, RECORD_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = (deltas.writeStream.outputMode("append")
-              .foreachBatch(_idempotent_sink(out_dir))
+    real = landings.where(is_record_file(F.col("file_name"), F.col("requested_id")))
+    counted = F.struct("landed_at", "landing_id", F.col("userId").alias("user_id"), F.col("id").isNotNull().alias("has_id"),
+                       F.coalesce("completed", F.lit(False)).alias("done"))
+    current = (real.groupBy("requested_id").agg(F.max_by(counted, F.struct("landed_at", "landing_id")).alias("_best"))
+               .select("requested_id", "_best.*"))
+    writer = (current.writeStream.outputMode("update")
+              .foreachBatch(_write_owner_deltas(out_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -67,3 +67,11 @@ def test_stream_outcomes_equal_batch_policy(spark, out_dir, split):
                                             f"{out_dir}/checkpoint").awaitTermination()
     got = fetch_outcomes.close_outcomes(spark, f"{out_dir}/out", runs, attempts)
     assert rows_of(got) == rows_of(fetch.fetch_with_retry(runs, attempts))
+
+
+def test_owner_counts_stream_without_python_per_todo(spark, out_dir):
+    landings(spark, BATCHES[0]).write.parquet(f"{out_dir}/source")
+    stream = layer.start_owner_delta_stream(layer.landing_stream(spark, f"{out_dir}/source"), f"{out_dir}/deltas", f"{out_dir}/checkpoint")
+    stream.awaitTermination()
+    plan = stream._jsq.explainInternal(True)
+    assert "StateStoreSave" in plan and "Python" not in plan and "Pandas" not in plan
