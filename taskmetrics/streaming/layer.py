@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from taskmetrics import schemas
 from taskmetrics.operators import clean, reports
 from taskmetrics.sources.raw_todos import LAYER_COLUMNS, is_record_file, latest_per_key
+from taskmetrics.streaming.start import start_with_state
 
 BATCH_COLUMN = "batch_id"
 
@@ -65,7 +66,7 @@ def start_layer_stream(landings: DataFrame, out_dir: str, checkpoint: str,
               .foreachBatch(_idempotent_sink(out_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_with_state(landings.sparkSession, writer)
 
 
 def read_layer(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -129,7 +130,7 @@ def start_owner_delta_stream(landings: DataFrame, out_dir: str, checkpoint: str,
               .foreachBatch(_write_owner_deltas(out_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_with_state(landings.sparkSession, writer)
 
 
 def read_owner_counts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streams over landing files arriving in batches, with restarts."""
 
+import os
+
 import pytest
 
 from taskmetrics.operators import clean, join, reports
@@ -75,3 +77,16 @@ def test_owner_counts_stream_without_python_per_todo(spark, out_dir):
     stream.awaitTermination()
     plan = stream._jsq.explainInternal(True)
     assert "StateStoreSave" in plan and "Python" not in plan and "Pandas" not in plan
+
+
+def test_stream_state_has_no_more_parts_than_the_cores_need(spark, out_dir):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        _feed(spark, out_dir, lambda s: layer.start_owner_delta_stream(s, f"{out_dir}/deltas", f"{out_dir}/checkpoint"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    parts = [p for p in os.listdir(f"{out_dir}/checkpoint/state/0") if p.isdigit()]
+    assert len(parts) == 2 * spark.sparkContext.defaultParallelism
+    assert rows_of(layer.read_owner_counts(spark, f"{out_dir}/deltas")) == {(1, 2, 2, 2): 1, (None, 1, 0, 0): 1}
