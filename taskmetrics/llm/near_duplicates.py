@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskmetrics.llm.components import connected_components
+from taskmetrics.session import setting
 
 WORD = re.compile(r"\w+")
 MAX_WORDS = 200_000
@@ -188,6 +189,16 @@ def _linked_in_buckets(members: DataFrame, texts: DataFrame, threshold: float, m
     ).groupBy("band", "one", "two").applyInPandas(run, "a long, b long").distinct()
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` as a checkpoint, computed with few texts at a time in Python.
+
+    A batch is held several times over, by the executor and by its Python worker;
+    the usual 10,000 texts take hundreds of megabytes there.
+    """
+    with setting(rows.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "512"):
+        return rows.checkpoint()
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
     """``(doc_id, class_id)`` for every row of ``docs``; classes are named by their smallest id.
 
@@ -199,7 +210,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
     Texts without words (null, empty, signs only) are classes of their own.
     Repeated rows stay; a null ``doc_id`` has a null class.
     """
-    digests = _digests(docs.where(F.col("doc_id").isNotNull()), bands, rows).checkpoint()
+    digests = _stored(_digests(docs.where(F.col("doc_id").isNotNull()), bands, rows))
     unique = digests.groupBy("same").agg(F.min("doc_id").alias("id"), F.min("words").alias("words"), F.min("bands").alias("bands"))
     buckets = unique.select("id", "words", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.min("id").alias("first"), F.min_by("words", "id").alias("first_words"), F.count("*").alias("n")).where("n > 1")
@@ -210,11 +221,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
         return f"least({a}, {b}) >= {threshold} * greatest({a}, {b})"
 
     stars = shared.where("id != first").where(alike("words", "first_words")).select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = _verified(stars, texts, threshold).checkpoint()
+    links = _stored(_verified(stars, texts, threshold))
     parts = shared.join(connected_components(links).withColumnRenamed("component", "part"), "id", "left").select(
         "band", "id", "words", F.coalesce("part", "id").alias("part"))
     split = parts.groupBy("band").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("band")
-    apart = _linked_in_buckets(parts.join(split, "band"), texts, threshold).checkpoint()
+    apart = _stored(_linked_in_buckets(parts.join(split, "band"), texts, threshold))
     classes = connected_components(links.union(apart))
     members = digests.join(unique.select("same", "id"), "same").join(classes, "id", "left").select("doc_id", F.coalesce("component", "id").alias("class_id")).distinct()
     return docs.select("doc_id").join(members, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

@@ -55,7 +55,7 @@ def _idempotent_sink(out_dir: str, transform: Callable[[DataFrame], DataFrame] |
 
 
 def start_layer_stream(landings: DataFrame, out_dir: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, state_parts: int | None = None) -> StreamingQuery:
     """Start the job that keeps the latest landing per requested id."""
     real = landings.where(is_record_file(F.col("file_name"), F.col("requested_id")))
     values = [c for c in LAYER_COLUMNS if c != "requested_id"]
@@ -66,7 +66,7 @@ def start_layer_stream(landings: DataFrame, out_dir: str, checkpoint: str,
               .foreachBatch(_idempotent_sink(out_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return start_with_state(landings.sparkSession, writer)
+    return start_with_state(landings.sparkSession, writer, state_parts)
 
 
 def read_layer(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def _write_owner_deltas(out_dir: str) -> Callable[[DataFrame, int], None]:
 
 
 def start_owner_delta_stream(landings: DataFrame, out_dir: str, checkpoint: str,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True, state_parts: int | None = None) -> StreamingQuery:
     """Start the job emitting per-owner count deltas of record replacements."""
     real = landings.where(is_record_file(F.col("file_name"), F.col("requested_id")))
     counted = F.struct("landed_at", "landing_id", F.col("userId").alias("user_id"), F.col("id").isNotNull().alias("has_id"),
@@ -130,7 +130,7 @@ def start_owner_delta_stream(landings: DataFrame, out_dir: str, checkpoint: str,
               .foreachBatch(_write_owner_deltas(out_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return start_with_state(landings.sparkSession, writer)
+    return start_with_state(landings.sparkSession, writer, state_parts)
 
 
 def read_owner_counts(spark: SparkSession, out_dir: str) -> DataFrame:

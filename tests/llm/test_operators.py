@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates, mask_identifiers, mix_sources
+from taskmetrics.llm import near_duplicates
 from taskmetrics.llm.licences import find_licences
 from taskmetrics.llm.mixing import apportion, mix, mixed_texts
 from taskmetrics.llm.near_duplicates import linked_in_block, near_duplicate_classes, shingles, signatures, similarity
@@ -226,3 +227,20 @@ def test_blocks_join_the_same_texts_as_all_pairs():
     parts = np.arange(40) // 2
     joined = [(2 * i, 2 * i + 1) for i in range(20)]
     assert groups(joined + linked_in_block(texts, parts, 0.8)) == groups(joined + pairs)
+
+
+def test_near_duplicates_hand_few_texts_at_a_time_to_python(spark, monkeypatch):
+    digests = near_duplicates._digests
+
+    def sized(docs, bands, rows):
+        def count(batches):
+            for batch in batches:
+                assert len(batch) <= 512, len(batch)
+                yield batch
+        return digests(docs.select("doc_id", "text").mapInPandas(count, "doc_id long, text string"), bands, rows)
+
+    monkeypatch.setattr(near_duplicates, "_digests", sized)
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    docs = spark.range(0, 1500, 1, 1).selectExpr("id AS doc_id", "concat('text number ', id) AS text")
+    assert near_duplicates.near_duplicate_classes(docs).where("doc_id = class_id").count() == 1500
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == usual
