@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskmetrics.llm.components import connected_components
+from taskmetrics.llm.workers import frees_memory
 from taskmetrics.session import setting
 
 WORD = re.compile(r"\w+")
@@ -29,6 +30,10 @@ class WordHashes(dict):
 HASHES = WordHashes()
 
 
+def forget_words() -> None:
+    HASHES.clear()
+
+
 def scrambled(x: np.ndarray) -> np.ndarray:
     """A well-mixed 64-bit value for each 64-bit value."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -96,6 +101,7 @@ def similarity(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.nda
 
 def _digests(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     """A hash of each text's words, its number of words and its band values."""
+    @frees_memory(forget_words)
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for begin in range(0, len(batch), 512):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskmetrics.llm.tokens import word_tokenizer
+from taskmetrics.llm.workers import frees_memory
 
 PIECES = ("doc_id long, start long, length long, tokens binary, doc_tokens long, "
           "sequence_id long, offset long")
@@ -59,6 +60,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 4096, end_i
     bounded by a block and the longest text. A null or empty text is the end id
     alone; repeated rows and null ids are packed like any other.
     """
+    @frees_memory(lambda: word_tokenizer(tokenizer_file).known.clear())
     def pack(batches: Iterator) -> Iterator:
         import pandas as pd
         from pyspark import TaskContext

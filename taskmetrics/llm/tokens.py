@@ -1,4 +1,4 @@
-"""Token ids of whole texts, with the ids of each word looked up once per worker."""
+"""Token ids of whole texts, with the ids of each word kept for the next texts."""
 
 from __future__ import annotations
 

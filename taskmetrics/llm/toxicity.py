@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskmetrics.llm.sampling import hashed_sample
+from taskmetrics.llm.workers import frees_memory
 
 WORD = re.compile(r"\w+")
 WORD_ROWS, CHAR_ROWS, WIDTH, HIDDEN = 1 << 14, 1 << 12, 8, 8
@@ -247,6 +248,7 @@ def score_toxicity(docs: DataFrame, network: WindowNetwork, size: int = 32,
     A null or empty text scores as one window of padding. Columns named
     ``score`` are replaced; all others, repeats and nulls stay.
     """
+    @frees_memory()
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         score = network.scorer(size, step)
         for texts in batches:
