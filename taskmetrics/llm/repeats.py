@@ -5,16 +5,18 @@ import itertools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taskmetrics.llm.near_duplicates import scrambled
+from taskmetrics.llm.workers import frees_memory
 from taskmetrics.session import scratch_dir
 
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 GRAM = 50
+PLACE = "key long, at int, left int, right int"
 
 
 @functools.cache
@@ -25,103 +27,79 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return powers(BASE), powers(pow(BASE, -1, 1 << 64))
 
 
-def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """Sums of byte * base^position, from which any substring's hash follows."""
-    up, _ = _powers(1 << (data.shape[-1] + 1).bit_length())
-    sums = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:data.shape[-1]], axis=-1, dtype=np.uint64)
-    return np.concatenate([np.zeros((*data.shape[:-1], 1), np.uint64), sums], axis=-1)
-
-
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """``pick`` (minimum or maximum) over all runs of ``width`` values."""
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of each run of ``width`` values."""
     done = 1
     while done < width:
         step = min(done, width - done)
-        values = pick(values[:-step], values[step:])
+        values = np.minimum(values[:-step], values[step:])
         done += step
     return values
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the 50-byte strings with the lowest hash within
-    some window of ``length`` bytes. Equal windows share theirs."""
+def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each window of ``length`` bytes is anchored at the first of its 50-byte strings
+    with the lowest hash, so equal windows have equal anchors at equal places.
+
+    Returns the anchors' positions and hashes, and how many bytes the windows
+    anchored there reach to the left and to the right of that position.
+    """
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    sums, inverse = prefix_hashes(data), _powers(1 << (len(data) + 1).bit_length())[1]
+        none = np.zeros(0, np.int64)
+        return none, none.view(np.uint64), none, none
+    up, inverse = _powers(1 << (len(data) + 1).bit_length())
+    # Sums of byte * base^position, from which any substring's hash follows.
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)])])
     grams = scrambled((sums[GRAM:] - sums[:-GRAM]) * inverse[:len(data) - GRAM + 1])
-    width = length - GRAM + 1
-    lowest = _sliding(grams, width, np.minimum)
-    edge = np.zeros(width - 1, np.uint64)
-    at = np.flatnonzero(_sliding(np.concatenate([edge, lowest, edge]), width, np.maximum) == grams)
-    return at, grams[at]
-
-
-class Surroundings:
-    """The bytes before and after an anchor, for all different places of one anchor."""
-
-    def __init__(self, before: list[bytes], after: list[bytes]):
-        self.sides = [[b[::-1] for b in before], after]
-        self.hashes = []
-        for side in self.sides:
-            width = max(map(len, side), default=0)
-            self.hashes.append(prefix_hashes(np.stack([np.frombuffer(s.ljust(width, b"\0"), np.uint8) for s in side])).tolist())
-
-    def common(self, side: int, p: int, q: int) -> int:
-        """Length of the common extension, by binary search on prefix hashes.
-        A result that the bytes disprove (colliding hashes) is counted out."""
-        a, b, x, y = self.sides[side][p], self.sides[side][q], self.hashes[side][p], self.hashes[side][q]
-        low, high = 0, min(len(a), len(b))
-        while low < high:
-            middle = (low + high + 1) // 2
-            low, high = (middle, high) if x[middle] == y[middle] else (low, middle - 1)
-        if a[:low] != b[:low]:
-            return next(i for i in range(low) if a[i] != b[i])
-        return low
-
-    def order(self, side: int) -> list[int]:
-        """Merge sort of the extensions, each comparison logarithmic."""
-        def compare(p: int, q: int) -> int:
-            n = self.common(side, p, q)
-            a, b = self.sides[side][p][n:n + 1], self.sides[side][q][n:n + 1]
-            return (a > b) - (a < b)
-        return sorted(range(len(self.sides[side])), key=functools.cmp_to_key(compare))
-
-    def repeated(self, length: int) -> tuple[list[int], list[int]]:
-        """How far the repeated strings of ``length`` bytes around the anchor reach
-        to the left and to the right of each place (0, 0: there are none).
-
-        In sorted order, places that agree on d bytes to the right stand
-        together. Within each such run, the neighbours in the order of the left
-        sides give the longest common left side; both must add up to ``length``.
-        """
-        by_right, rank = self.order(1), {p: i for i, p in enumerate(self.order(0))}
-        shared = [self.common(1, p, q) for p, q in zip(by_right, by_right[1:])]
-        left, right = [0] * len(rank), [0] * len(rank)
-        runs = [(0, len(by_right))]
-        while runs:
-            first, end = runs.pop()
-            if end - first < 2:
-                continue
-            depth = min(shared[first:end - 1])
-            members = sorted(by_right[first:end], key=rank.__getitem__)
-            for p, q in zip(members, members[1:]):
-                n = self.common(0, p, q)
-                if n + depth >= length:
-                    for x in (p, q):
-                        left[x], right[x] = max(left[x], n), max(right[x], depth)
-            cuts = [first, *(i + 1 for i in range(first, end - 1) if shared[i] == depth), end]
-            if depth < length:
-                runs += zip(cuts, cuts[1:])
-        return left, right
-
-
-def _cut(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode(), np.uint8)
+    # The lower half of each value is its position: the first of equals is the lowest.
+    placed = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
+    at = (_lowest(placed, length - GRAM + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+    last = np.r_[first[1:], len(at)] - 1
+    at = at[first]
+    return at, grams[at], at - first, last + length - at
+
+
+def common(a: bytes, b: bytes) -> int:
+    """Length of the common start."""
+    n = min(len(a), len(b))
+    return n - ((int.from_bytes(a[:n]) ^ int.from_bytes(b[:n])).bit_length() + 7) // 8
+
+
+def repeated(before: list[bytes], after: list[bytes], length: int) -> tuple[list[int], list[int]]:
+    """How far the repeated strings of ``length`` bytes around an anchor reach to
+    the left and to the right of each of its places (0, 0: there are none).
+
+    In sorted order, places that agree on d bytes to the right stand together.
+    Within each such run, the neighbours in the order of the left sides give the
+    longest common left side; both must add up to ``length``.
+    """
+    places, before = range(len(after)), [b[::-1] for b in before]
+    by_right = sorted(places, key=after.__getitem__)
+    rank = {p: i for i, p in enumerate(sorted(places, key=before.__getitem__))}
+    shared = [common(after[p], after[q]) for p, q in itertools.pairwise(by_right)]
+    left, right = [0] * len(after), [0] * len(after)
+    runs = [(0, len(by_right))]
+    while runs:
+        first, end = runs.pop()
+        if end - first < 2:
+            continue
+        depth = min(shared[first:end - 1])
+        members = sorted(by_right[first:end], key=rank.__getitem__)
+        for p, q in itertools.pairwise(members):
+            n = common(before[p], before[q])
+            if n + depth >= length:
+                for x in (p, q):
+                    left[x], right[x] = max(left[x], n), max(right[x], depth)
+        cuts = [first, *(i + 1 for i in range(first, end - 1) if shared[i] == depth), end]
+        if depth < length:
+            runs += itertools.pairwise(cuts)
+    return left, right
 
 
 def repeated_windows(around: DataFrame, length: int, most: int) -> DataFrame:
-    """``(gram, near, left, right)`` as ``Surroundings.repeated`` finds them, for anchors
-    with too many different surroundings for one task.
+    """``(key, at, left, right)`` as ``repeated`` finds them, for anchors with too many
+    different surroundings for one task.
 
     Each string of ``length`` bytes that holds the anchor is counted by its place
     in it and its 128-bit hash. Strings found more than ``most`` times are few and
@@ -130,13 +108,44 @@ def repeated_windows(around: DataFrame, length: int, most: int) -> DataFrame:
     key = ["gram", "offset", "window"]
     size = F.length("before")
     offsets = F.sequence(F.greatest(F.lit(0), length - F.length("after")), size)
-    windows = (around.select("gram", "near", size.alias("size"), F.concat("before", "after").alias("bytes"), F.explode(offsets).alias("offset"))
-               .select("gram", "near", "offset", F.unhex(F.md5(F.substring("bytes", F.col("size") - F.col("offset") + 1, F.lit(length)))).alias("window")))
-    counts = windows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").checkpoint()
-    common = F.broadcast(counts.where(F.col("n") > most).select(key))
+    windows = (around.select("gram", "key", "at", "single", size.alias("size"), F.concat("before", "after").alias("bytes"), F.explode(offsets).alias("offset"))
+               .select("gram", "key", "at", "single", "offset", F.unhex(F.md5(F.substring("bytes", F.col("size") - F.col("offset") + 1, F.lit(length)))).alias("window")))
+    counts = windows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1")
+    frequent = F.broadcast(counts.where(F.col("n") > most).select(key))
     rare = counts.where(F.col("n") <= most).select(key)
-    found = windows.join(common, key).union(windows.join(common, key, "left_anti").join(rare, key).select(*key, "near"))
-    return found.groupBy("gram", "near").agg(F.max("offset").alias("left"), (length - F.min("offset")).alias("right"))
+    windows = windows.where("single")
+    found = windows.join(frequent, key).union(windows.join(frequent, key, "left_anti").join(rare, key).select(*key, "key", "at", "single"))
+    return found.groupBy("key", "at").agg(F.max("offset").alias("left"), (length - F.min("offset")).alias("right"))
+
+
+def shared_places(texts: DataFrame, length: int) -> DataFrame:
+    """The places of all anchors that ``texts(key, text)`` hold more than once.
+
+    ``copy`` numbers the places with equal surroundings, ``single`` tells that there
+    is only one; ``kinds`` and ``singles`` count them for the anchor.
+    """
+    names = ["key", "at", "left", "right", "gram", "near"]
+
+    @frees_memory(_powers.cache_clear)
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                found = []
+                for row in batch.slice(start, 500).to_pylist():
+                    raw = (row["text"] or "").encode()
+                    at, grams, left, right = anchors(np.frombuffer(raw, np.uint8), length)
+                    near = [xxhash.xxh3_64_intdigest(raw[a - x:a + y], x) for a, x, y in zip(at.tolist(), left.tolist(), right.tolist())]
+                    found.append((np.full(len(at), row["key"]), at.astype(np.int32), left.astype(np.int32), right.astype(np.int32),
+                                  grams.view(np.int64), np.array(near, np.uint64).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)], names)
+
+    places = texts.select("key", "text").mapInArrow(find, f"{PLACE}, gram long, near long").repartition("gram")
+    equal, anchor = Window.partitionBy("gram", "near").orderBy("key", "at"), Window.partitionBy("gram")
+    numbered = places.select(*names, F.row_number().over(equal).alias("copy"), F.lead("at").over(equal).isNull().alias("last"))
+    single = (F.col("copy") == 1) & F.col("last")
+    counted = numbered.select("key", "at", "left", "right", "gram", "copy", single.alias("single"), F.count("*").over(anchor).alias("places"),
+                              F.count_if(F.col("copy") == 1).over(anchor).alias("kinds"), F.count_if(single).over(anchor).alias("singles"))
+    return counted.where("places > 1").drop("places")
 
 
 def repeated_spans(docs: DataFrame, length: int = 200, most_sorted: int = 4000) -> DataFrame:
@@ -144,83 +153,64 @@ def repeated_spans(docs: DataFrame, length: int = 200, most_sorted: int = 4000)
     ``length`` bytes that also start elsewhere in the same or any other text.
 
     Equal strings share an anchor, so only places with equal anchors can
-    match. Places whose whole surroundings are equal are counted, never listed;
-    only different surroundings of one anchor are sorted. An anchor with more than
-    ``most_sorted`` of them is left to ``repeated_windows``. Null and short texts
-    have no spans. Repeated rows count as repeats of each other.
+    match. Places whose whole surroundings are equal are repeated as a whole; of these
+    one is compared with the others of its anchor. An anchor with more than
+    ``most_sorted`` different surroundings is left to ``repeated_windows``. Null and
+    short texts have no spans. Repeated rows count as repeats of each other.
     """
-    reach = length - GRAM
-    keyed = docs.select("doc_id", "text", F.struct("doc_id", F.xxhash64("text").alias("h")).alias("key"))
+    spark, root = docs.sparkSession, scratch_dir(docs.sparkSession, "repeats")
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    shared_places(texts, length).write.parquet(f"{root}/shared")
+    shared = spark.read.parquet(f"{root}/shared")
+    compared, wide = shared.where("copy = 1 AND kinds > 1 AND singles > 0"), F.col("kinds") > most_sorted
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for i, (text, doc, h) in enumerate(zip(batch["text"], batch["doc_id"], batch["h"])):
-                data = _cut(text)
-                at, grams = anchors(data, length)
-                if len(at):
-                    raw = data.tobytes()
-                    near = [xxhash.xxh3_64_intdigest(raw[max(0, a - reach):a + length], min(a, reach)) for a in at.tolist()]
-                    yield pd.DataFrame({"doc_id": pd.array([doc] * len(at), "Int64"), "h": h, "at": at, "gram": grams.view(np.int64), "near": np.array(near, np.uint64).view(np.int64)})
+    around = pa.schema({"gram": pa.int64(), "key": pa.int64(), "at": pa.int32(), "single": pa.bool_(), "before": pa.binary(), "after": pa.binary()})
+    place = pa.schema({"key": pa.int64(), "at": pa.int32(), "left": pa.int32(), "right": pa.int32()})
 
-    spark, root = docs.sparkSession, scratch_dir(docs.sparkSession, "repeats")
-    keyed.select("doc_id", "text", "key.h").mapInPandas(find, "doc_id long, h long, at int, gram long, near long").write.parquet(f"{root}/places")
-    places = spark.read.parquet(f"{root}/places")
-    different = places.groupBy("gram", "near").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "h", "at")).alias("one"))
-    several = different.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").checkpoint()
-    compared = different.join(several, "gram")
-    wanted = compared.groupBy("one.doc_id", "one.h").agg(F.collect_list(F.struct("one.at", "gram", "near", "kinds")).alias("wanted"))
-    match = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.h") == F.col("w.h"))
-    texts = keyed.select("doc_id", "key.h", "text")
-    once = texts.alias("d").join(wanted.alias("w"), match).select("text", "wanted", "d.doc_id", "d.h")
-
-    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, found in zip(batch["text"], batch["wanted"]):
-                raw = text.encode()
-                yield pd.DataFrame([(w["gram"], w["near"], w["kinds"], raw[max(0, w["at"] - reach):w["at"]], raw[w["at"]:w["at"] + length]) for w in found],
-                                   columns=["gram", "near", "kinds", "before", "after"])
-
-    def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in zip(batch["gram"], batch["near"], batch["before"], batch["after"]))
+            for start in range(0, batch.num_rows, 100):
+                found = []
+                for row in batch.slice(start, 100).to_pylist():
+                    raw = row["text"].encode()
+                    found += [{"gram": w["gram"], "key": row["key"], "at": w["at"], "single": w["single"],
+                               "before": raw[w["at"] - w["left"]:w["at"]], "after": raw[w["at"]:w["at"] + w["right"]]} for w in row["wanted"]]
+                yield pa.RecordBatch.from_pylist(found, around)
+
+    def surroundings(places: DataFrame) -> DataFrame:
+        wanted = places.groupBy("key").agg(F.collect_list(F.struct("gram", "at", "left", "right", "single")).alias("wanted"))
+        # All columns of the texts, as in the last join: they are dealt by key only once.
+        return (texts.join(wanted, "key").select("doc_id", "text", "key", "wanted")
+                .mapInArrow(cut, "gram long, key long, at int, single boolean, before binary, after binary"))
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         out = []
-        for gram, group in itertools.groupby(rows, key=lambda row: row[0]):
-            places = {near: (before, after) for _, near, before, after in group}
-            left, right = Surroundings(*map(list, zip(*places.values()))).repeated(length)
-            out += [(gram, near, x, y) for near, x, y in zip(places, left, right) if y]
+
+        def flushed() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([dict(zip(place.names, row)) for row in out], place)
+
+        for _, group in itertools.groupby(rows, key=lambda row: row[0]):
+            _, keys, at, single, before, after = zip(*group)
+            out += [row for row, alone in zip(zip(keys, at, *repeated(before, after, length)), single) if alone and row[3]]
             if len(out) >= 10_000:
-                yield pd.DataFrame(out, columns=["gram", "near", "left", "right"])
+                yield flushed()
                 out = []
-        yield pd.DataFrame(out, columns=["gram", "near", "left", "right"])
-
-    once.mapInPandas(surroundings, "gram long, near long, kinds long, before binary, after binary").write.parquet(f"{root}/around")
-    around, wide = spark.read.parquet(f"{root}/around"), F.col("kinds") > most_sorted
-    extents = (around.where(~wide).select("gram", "near", "before", "after")
-               .repartition("gram").sortWithinPartitions("gram").mapInPandas(sort, "gram long, near long, left int, right int"))
-    if not several.where(wide).isEmpty():
-        extents = extents.union(repeated_windows(around.where(wide), length, most_sorted))
-    # Equal surroundings repeat as a whole.
-    whole = different.where("n > 1").select("gram", "near", F.lit(reach).alias("left"), F.lit(length).alias("right"))
-    reaches = whole.union(extents).groupBy("gram", "near").agg(F.max("left").alias("left"), F.max("right").alias("right"))
-    spans = (places.join(reaches, ["gram", "near"]).groupBy("doc_id", "h")
-             .agg(F.collect_set(F.struct(F.greatest(F.col("at") - F.col("left"), F.lit(0)).alias("start"), (F.col("at") + F.col("right")).alias("end"))).alias("spans")))
-    joined = texts.alias("d").join(spans.alias("w"), match, "left")
-
-    @F.pandas_udf("array<struct<start:int,end:int>>")
-    def merge(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        out = []
-        for text, found in zip(texts, spans):
-            merged, size = [], len((text or "").encode())
-            for start, end in sorted((s["start"], min(s["end"], size)) for s in (found if found is not None else [])):
-                if end - start < length:
-                    continue
-                if merged and start <= merged[-1]["end"]:
-                    merged[-1]["end"] = max(end, merged[-1]["end"])
-                else:
-                    merged.append({"start": start, "end": end})
-            out.append(merged)
-        return pd.Series(out)
-
-    return joined.select("d.doc_id", "d.text", merge("d.text", "spans").alias("spans"))
+        yield flushed()
+
+    partly = surroundings(compared.where(~wide)).repartition("gram").sortWithinPartitions("gram").mapInArrow(sort, PLACE)
+    if not compared.where(wide).isEmpty():
+        # Dealt out, as they are read several times; all of it is one plan, so the texts are not dealt again.
+        partly = partly.union(repeated_windows(surroundings(compared.where(wide)).repartition("key", "at"), length, most_sorted))
+    whole = shared.where("NOT single").select("key", "at", "left", "right")
+    found = whole.union(partly).select("key", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end"))
+    # Spans that touch become one.
+    order = Window.partitionBy("key").orderBy("start", "end")
+    apart = F.col("start") > F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = (found.repartition("key").select("*", apart.alias("apart")).select("*", F.count_if("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
+             .groupBy("key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+             .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")))
+    return texts.join(spans, "key", "left").select("doc_id", "text", F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")).alias("spans"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import re
 import zlib
 
 import numpy as np
@@ -20,6 +21,7 @@ from taskmetrics.llm.repeats import repeated_spans
 from taskmetrics.llm.topk import top_products
 from taskmetrics.llm.toxicity import WindowNetwork
 from taskmetrics.llm.vector_links import link_vectors
+from taskmetrics.session import setting
 
 DOCS = "doc_id long, text string, source string, n_chars long"
 
@@ -164,6 +166,18 @@ def test_repeated_bytes_match_brute_force(spark, docs, bounds):
     assert sorted(found) == expected
 
 
+@pytest.mark.parametrize("most_sorted, again", [(4000, 1), (1, 2)])
+def test_repeats_deal_the_texts_by_key_once(spark, out_dir, most_sorted, again):
+    # Made-up texts: one passage with other words around it each time.
+    passage = made_up_text(20, 70)
+    spark.createDataFrame([(20 + i, made_up_text(30 + i, 40) + passage + made_up_text(50 + i, 40), "s", 0) for i in range(4)], DOCS).write.parquet(f"{out_dir}/documents")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        spans = repeated_spans(spark.read.parquet(f"{out_dir}/documents"), most_sorted=most_sorted)
+        spans.collect()
+    plan = spans._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"ReusedExchange \[doc_id#\w+, text#", plan)) >= again, plan
+
+
 def test_quotas_follow_the_highest_quotients():
     weights, seats = np.array([53, 24, 23, 7, 0]), 21
     quotas = np.zeros(5, int)
